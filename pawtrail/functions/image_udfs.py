@@ -5,6 +5,10 @@ bytes to one Python worker per task. Output is yielded in slices of at most
 ``SLICE_ROWS`` rows so a batch of enlarged images never has to sit in memory
 at once. A file that does not decode gives a row with null pixels and an
 ``error`` text; it never fails the task.
+
+The UDFs are marked non-deterministic only so that Catalyst evaluates each
+exactly once per row: a filter on their output (``error IS NULL``) is then
+not pushed below them, which would copy and re-run the decode.
 """
 
 from __future__ import annotations
@@ -74,7 +78,7 @@ def decode_column(content: Column, size: tuple[int, int] | None = None, keep_pix
             for part in _slices(batch):
                 yield _decode_frame(part, size, keep_pixels)
 
-    return decode_images(content)
+    return decode_images.asNondeterministic()(content)
 
 
 def resize_column(height: Column, width: Column, data: Column, size: tuple[int, int]) -> Column:
@@ -95,7 +99,7 @@ def resize_column(height: Column, width: Column, data: Column, size: tuple[int,
                     out.append(area_resize(px, out_h, out_w).tobytes())
                 yield pd.Series(out, dtype=object)
 
-    return resize_images(height, width, data)
+    return resize_images.asNondeterministic()(height, width, data)
 
 
 def tensor_column(content: Column, size: tuple[int, int]) -> Column:
@@ -123,7 +127,7 @@ def tensor_column(content: Column, size: tuple[int, int]) -> Column:
                 yield pd.DataFrame({"tensor": pd.Series(tensors, dtype=object),
                                     "error": pd.Series(errors, dtype=object)})
 
-    return image_tensors(content)
+    return image_tensors.asNondeterministic()(content)
 
 
 def encode_png_column(height: Column, width: Column, data: Column) -> Column:
@@ -135,7 +139,7 @@ def encode_png_column(height: Column, width: Column, data: Column) -> Column:
             yield pd.Series([None if d is None else codec.encode_png(int(h), int(w), d)
                              for h, w, d in zip(hs, ws, ds)], dtype=object)
 
-    return encode_images(height, width, data)
+    return encode_images.asNondeterministic()(height, width, data)
 
 
 def request_json_column(height: Column, width: Column, data: Column) -> Column:
@@ -153,4 +157,4 @@ def request_json_column(height: Column, width: Column, data: Column) -> Column:
                 out.append(json.dumps({"data": rows}, separators=(",", ":")))
             yield pd.Series(out, dtype=object)
 
-    return pixels_to_json(height, width, data)
+    return pixels_to_json.asNondeterministic()(height, width, data)

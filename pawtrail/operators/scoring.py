@@ -34,9 +34,16 @@ def first_delivery(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def decoded(requests: DataFrame) -> DataFrame:
-    """Deduplicated requests with the parsed tensor columns ``t_*``."""
-    return T.with_tensor(first_delivery(requests))
+def decoded(requests: DataFrame, model_name: str | None = None) -> DataFrame:
+    """Deduplicated requests (of one model, if named) with the parsed tensor columns ``t_*``.
+
+    The first delivery is chosen among all deliveries of an id before the
+    model filter: an id first sent to another model is not this model's.
+    """
+    first = first_delivery(requests)
+    if model_name is not None:
+        first = first.where(F.col("model_name") == model_name)
+    return T.with_tensor(first)
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def _with_prediction(df: DataFrame, tensor: F.Column, kind: F.Column, loader: Lo
 def classify_single(requests: DataFrame, model_name: str = SINGLE_MODEL, loader: Loader = STAND_IN,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """The single-image service: one row per request with scores, class and error."""
-    d = decoded(requests.where(F.col("model_name") == model_name))
+    d = decoded(requests, model_name)
     h, w, c = IMAGE_SHAPE
     _, chw = T.channels_first()
     out = _with_prediction(d, chw, T.single_image_kind(c, h, w), loader)
@@ -106,7 +113,7 @@ def classify_single(requests: DataFrame, model_name: str = SINGLE_MODEL, loader:
 def classify_batches(requests: DataFrame, model_name: str = BATCH_MODEL, loader: Loader = STAND_IN,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """The batch service: one row per item of a valid request, one error row otherwise."""
-    d = decoded(requests.where(F.col("model_name") == model_name))
+    d = decoded(requests, model_name)
     h, w, c = IMAGE_SHAPE
     size = h * w * c
     d = d.withColumn("_kind", T.batch_kind(c, h, w))

@@ -102,3 +102,93 @@ def approx_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (kept.groupBy("label")
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("file_name", THETA_LG_ENTRIES))
                  .cast("double").alias("approx_files")))
+
+
+# DuckDB SQL stating the same results over the input tables, used as test
+# oracles. Kept files: direct children of class folders passing the name filter.
+KEPT_FILES_SQL = """
+SELECT DISTINCT label, file_name, path, length FROM image_files
+WHERE label <> 'Preprocessed' AND strpos(file_name, 'jpg') > 0
+  AND path = 'dbfs:/mnt/prod/images/pets/' || label || '/' || file_name
+"""
+
+SCAN_CLASS_FOLDERS_SQL = KEPT_FILES_SQL
+
+FILTER_IMAGE_NAMES_SQL = """
+SELECT DISTINCT label, file_name, strpos(file_name, 'jpg') > 0 AS kept FROM image_files
+WHERE label <> 'Preprocessed' AND path = 'dbfs:/mnt/prod/images/pets/' || label || '/' || file_name
+"""
+
+CLASS_FOLDER_INVENTORY_SQL = """
+WITH p AS (SELECT DISTINCT path, label, file_name, length FROM image_files),
+f AS (SELECT label, length, path = 'dbfs:/mnt/prod/images/pets/' || label || '/' || file_name AS direct,
+             path = 'dbfs:/mnt/prod/images/pets/' || label || '/' || file_name
+             AND strpos(file_name, 'jpg') > 0 AS kept FROM p)
+SELECT label, count(*) AS listed, count(*) FILTER (WHERE direct) AS direct,
+       count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE direct AND NOT kept) AS dropped,
+       count(*) FILTER (WHERE NOT direct) AS nested,
+       coalesce(sum(length) FILTER (WHERE kept), 0)::BIGINT AS kept_bytes
+FROM f GROUP BY label
+"""
+
+RESOLVE_SOURCE_PATH_SQL = f"""
+SELECT label, file_name, path, '/dbfs/mnt/prod/images/pets/' || label || '/' || file_name AS source_path
+FROM ({KEPT_FILES_SQL})
+"""
+
+_RANKED_SQL = f"""
+SELECT label, file_name,
+       row_number() OVER (PARTITION BY label ORDER BY md5('7:' || file_name), file_name) AS r,
+       count(*) OVER (PARTITION BY label) AS n,
+       ceil(0.2::DOUBLE * count(*) OVER (PARTITION BY label)) AS t
+FROM ({KEPT_FILES_SQL})
+"""
+
+TRAIN_VAL_TEST_SPLIT_SQL = f"""
+SELECT label, file_name,
+       CASE WHEN r <= t THEN 'Test' WHEN r <= 2 * t THEN 'Validation' ELSE 'Train' END AS split
+FROM ({_RANKED_SQL}) WHERE n - 2 * t >= 1
+"""
+
+OUTPUT_PATH_SQL = f"""
+SELECT label, file_name, split,
+       '/dbfs/mnt/prod/images/pets/Preprocessed/' || split || '/' || label || '/' || file_name AS output_path
+FROM ({TRAIN_VAL_TEST_SPLIT_SQL})
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT label, file_name, r <= t AS holdout FROM ({_RANKED_SQL}) WHERE n - t >= 1
+"""
+
+UNION_SPLITS_SQL = f"""
+SELECT label, file_name, 'Test' AS split FROM ({_RANKED_SQL}) WHERE n - t >= 1 AND r <= t
+UNION ALL
+SELECT label, file_name, 'Validation' FROM ({_RANKED_SQL}) WHERE n - t >= 1 AND r <= t
+UNION ALL
+SELECT label, file_name, 'Train' FROM ({_RANKED_SQL}) WHERE n - t >= 1 AND r > t
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH c AS (SELECT label, count(*) AS n, ceil(0.2::DOUBLE * count(*))::BIGINT AS t
+           FROM ({KEPT_FILES_SQL}) GROUP BY label)
+SELECT label, n AS total,
+       CASE WHEN n - 2 * t >= 1 THEN n - 2 * t END AS train,
+       CASE WHEN n - 2 * t >= 1 THEN t END AS validation,
+       CASE WHEN n - 2 * t >= 1 THEN t END AS test
+FROM c
+"""
+
+THRESHOLD_SPLIT_SQL = f"""
+WITH h AS (SELECT label, file_name,
+                  ('0x' || substr(md5('7:' || file_name), 1, 8))::BIGINT / 4294967296.0::DOUBLE AS h
+           FROM ({KEPT_FILES_SQL}))
+SELECT label, file_name,
+       CASE WHEN h < 0.2 THEN 'Test' WHEN h < 0.4 THEN 'Validation' ELSE 'Train' END AS split, h
+FROM h
+"""
+
+CROSS_CLASS_NAME_COLLISIONS_SQL = f"""
+SELECT file_name, count(*)::INTEGER AS n_classes, list_sort(list(label)) AS labels
+FROM ({KEPT_FILES_SQL}) GROUP BY file_name HAVING count(*) >= 2
+"""

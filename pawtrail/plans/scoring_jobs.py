@@ -152,3 +152,24 @@ def classify_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFra
     if row is None or not os.path.exists(row.model_uri):
         raise FileNotFoundError(f"no readable petnet-onnx artifact: {row.model_uri if row else None}")
     return classify_with_model_file(spark, tables_dir, row.model_uri)
+
+
+# DuckDB SQL stating the same results over the input tables, used as test oracles.
+LATEST_MODEL_VERSION_SQL = """
+SELECT name, max(version) AS version, arg_max(model_uri, version) AS model_uri,
+       arg_max(created_at, version) AS created_at
+FROM model_versions GROUP BY name
+"""
+
+PINNED_MODEL_VERSION_SQL = """
+SELECT DISTINCT name, version, model_uri, created_at FROM model_versions
+WHERE name = 'petnet-torch' AND version = 7
+"""
+
+RESOLVE_REQUEST_MODELS_SQL = f"""
+WITH r AS (SELECT request_id, model_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, payload) AS n
+    FROM score_requests) WHERE n = 1)
+SELECT r.request_id, r.model_name, v.version, v.model_uri
+FROM r LEFT JOIN ({LATEST_MODEL_VERSION_SQL}) v ON v.name = r.model_name
+"""

@@ -148,3 +148,126 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_step_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.metric_step_conflicts(_t(spark, tables_dir, "tracked_metrics"))
+
+
+# DuckDB SQL stating the same results over the input tables, used as test
+# oracles. Valid pending results, one row per run id.
+_CHECKED_SQL = """
+WITH h AS (SELECT DISTINCT ON (run_id) * FROM run_histories ORDER BY run_id)
+SELECT *, CASE
+  WHEN params IS NULL THEN 'no_params'
+  WHEN NOT (map_contains(params, 'model_type') AND map_contains(params, 'img_size')
+            AND map_contains(params, 'augment') AND map_contains(params, 'optimizer')
+            AND map_contains(params, 'dropout') AND map_contains(params, 'dense_units')
+            AND map_contains(params, 'bath_norm')) THEN 'missing_param'
+  WHEN accuracy IS NULL OR val_accuracy IS NULL OR loss IS NULL OR val_loss IS NULL
+       OR len(val_accuracy) < len(accuracy) OR len(loss) < len(accuracy)
+       OR len(val_loss) < len(accuracy) THEN 'short_series'
+  END AS reason
+FROM h
+"""
+
+VALIDATE_HISTORIES_SQL = f"""
+SELECT run_id, experiment, len(accuracy)::INTEGER AS epochs, reason IS NULL AS valid, reason
+FROM ({_CHECKED_SQL})
+"""
+
+_VALID_SQL = f"SELECT * FROM ({_CHECKED_SQL}) WHERE reason IS NULL"
+
+PROJECT_PARAMS_SQL = f"""
+SELECT run_id, k AS key, params[k] AS value
+FROM ({_VALID_SQL}), unnest(['model_type', 'img_size', 'augment', 'optimizer', 'dropout',
+                             'dense_units', 'bath_norm']) AS u(k)
+UNION ALL
+SELECT run_id, 'framework', 'pytorch' FROM ({_VALID_SQL})
+"""
+
+UNPIVOT_HISTORY_SQL = f"""
+WITH e AS (SELECT run_id, accuracy, val_accuracy, loss, val_loss,
+                  generate_series(1, len(accuracy)) AS steps FROM ({_VALID_SQL})),
+s AS (SELECT run_id, accuracy, val_accuracy, loss, val_loss, unnest(steps) AS step FROM e)
+SELECT run_id, 'train_acc' AS key, step::INTEGER AS step, accuracy[step] AS value FROM s
+UNION ALL SELECT run_id, 'val_acc', step::INTEGER, val_accuracy[step] FROM s
+UNION ALL SELECT run_id, 'train_loss', step::INTEGER, loss[step] FROM s
+UNION ALL SELECT run_id, 'val_loss', step::INTEGER, val_loss[step] FROM s
+"""
+
+FINAL_METRIC_SQL = f"""
+SELECT run_id, 'test_acc' AS key, 0 AS step, test_acc AS value FROM ({_VALID_SQL}) WHERE test_acc IS NOT NULL
+"""
+
+ACTIVE_RUNS_SQL = "SELECT * FROM tracked_runs WHERE lifecycle = 'active'"
+
+RUNS_OF_EXPERIMENT_SQL = """
+SELECT r.run_id, r.experiment_id, r.start_time, r.lifecycle, r.status
+FROM tracked_runs r JOIN experiments e ON r.experiment_id = e.experiment_id WHERE e.name = 'pets-baseline'
+"""
+
+LATEST_METRICS_SQL = """
+SELECT run_id, key, step, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, key
+                               ORDER BY step DESC, logged_at DESC, value DESC) AS n
+  FROM tracked_metrics) WHERE n = 1
+"""
+
+_CANDIDATES_SQL = f"""
+SELECT r.experiment_id, e.name, r.run_id, r.start_time,
+       CASE WHEN isnan(m.value) THEN NULL ELSE m.value END AS value
+FROM tracked_runs r JOIN experiments e ON r.experiment_id = e.experiment_id
+LEFT JOIN ({LATEST_METRICS_SQL}) m ON m.run_id = r.run_id AND m.key = '{{metric}}'
+WHERE r.lifecycle = 'active'
+"""
+
+
+def _ranked(metric: str, direction: str) -> str:
+    return f"""
+SELECT *, row_number() OVER (PARTITION BY experiment_id
+                             ORDER BY value {direction} NULLS LAST, start_time DESC, run_id) AS rank
+FROM ({_CANDIDATES_SQL.replace('{metric}', metric)})
+"""
+
+
+BEST_RUN_PER_EXPERIMENT_SQL = f"""
+SELECT experiment_id, name, run_id, start_time, value FROM ({_ranked('val_acc', 'DESC')}) WHERE rank = 1
+"""
+
+BEST_RUN_SQL = f"""
+SELECT experiment_id, run_id, start_time, value FROM ({_ranked('val_acc', 'DESC')})
+WHERE rank = 1 AND name = 'pets-baseline'
+"""
+
+BEST_RUN_LOWEST_LOSS_SQL = f"""
+SELECT experiment_id, name, run_id, start_time, value FROM ({_ranked('val_loss', 'ASC')}) WHERE rank = 1
+"""
+
+RUN_LEADERBOARD_SQL = f"""
+SELECT experiment_id, rank::INTEGER AS rank, run_id, value FROM ({_ranked('val_acc', 'DESC')}) WHERE rank <= 5
+"""
+
+METRIC_STEP_CONFLICTS_SQL = """
+SELECT run_id, key, step, count(*)::INTEGER AS n_rows,
+       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+       arg_max(value, (logged_at, CASE WHEN isnan(value) THEN 1 ELSE 0 END, value)) AS kept_value
+FROM tracked_metrics GROUP BY run_id, key, step HAVING count(*) > 1
+"""
+
+EXPERIMENT_SUMMARY_SQL = """
+WITH v AS (SELECT DISTINCT run_id FROM tracked_metrics WHERE key = 'val_acc')
+SELECT e.experiment_id, e.name, count(r.run_id) AS n_runs,
+       count(*) FILTER (WHERE r.lifecycle = 'active') AS n_active,
+       count(*) FILTER (WHERE r.lifecycle = 'deleted') AS n_deleted,
+       count(*) FILTER (WHERE r.status = 'FINISHED') AS n_finished,
+       count(v.run_id) AS n_with_val_acc
+FROM experiments e LEFT JOIN tracked_runs r ON r.experiment_id = e.experiment_id
+LEFT JOIN v ON v.run_id = r.run_id
+GROUP BY e.experiment_id, e.name
+"""
+
+DIVERGED_RUNS_SQL = """
+WITH h AS (SELECT DISTINCT ON (run_id) run_id, experiment, loss, val_loss FROM run_histories ORDER BY run_id),
+b AS (SELECT run_id, experiment,
+             list_position(list_transform(loss, lambda x: isnan(x) OR isinf(x)), true) AS a,
+             list_position(list_transform(val_loss, lambda x: isnan(x) OR isinf(x)), true) AS b FROM h)
+SELECT run_id, experiment, least(a, b)::INTEGER AS first_bad_epoch FROM b WHERE least(a, b) IS NOT NULL
+"""

@@ -7,7 +7,7 @@ taken under; every path in ``image_files`` starts with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtrail.functions import paths
@@ -192,3 +192,24 @@ CROSS_CLASS_NAME_COLLISIONS_SQL = f"""
 SELECT file_name, count(*)::INTEGER AS n_classes, list_sort(list(label)) AS labels
 FROM ({KEPT_FILES_SQL}) GROUP BY file_name HAVING count(*) >= 2
 """
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class: kept files, share of all kept files, and size relative to the largest class.
+
+    Read before training to choose class weights or resampling. The per-class
+    counts are a partial aggregate; the totals come from a window over that
+    one-row-per-class table, never over files.
+    """
+    counts = kept_files(spark, tables_dir).groupBy("label").agg(F.count("*").alias("kept"))
+    everything = Window.partitionBy()
+    return counts.select(
+        "label", "kept",
+        (F.col("kept") / F.sum("kept").over(everything)).alias("share"),
+        (F.col("kept") / F.max("kept").over(everything)).alias("relative_to_largest"))
+
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (SELECT label, count(*) AS kept FROM ({KEPT_FILES_SQL}) GROUP BY label)
+SELECT label, kept, kept / sum(kept) OVER () AS share, kept / max(kept) OVER () AS relative_to_largest FROM c
+"""

@@ -173,3 +173,29 @@ WITH r AS (SELECT request_id, model_name FROM (
 SELECT r.request_id, r.model_name, v.version, v.model_uri
 FROM r LEFT JOIN ({LATEST_MODEL_VERSION_SQL}) v ON v.name = r.model_name
 """
+
+
+# Delay beyond which a request counts as late (client clock to arrival).
+LATE_AFTER_SECONDS = 3600
+
+
+def request_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model name: distinct requests, repeated deliveries and client-to-arrival delay.
+
+    ``n_repeated`` counts ids delivered more than once (duplicates and client
+    retries); delays use each id's first delivery and skip a missing client
+    time. ``p95_delay_s`` is an approximate percentile (bounded sketch per
+    model), the rest are exact.
+    """
+    requests = _requests(spark, tables_dir)
+    deliveries = requests.groupBy("request_id").agg(F.count("*").alias("_n"))
+    first = scoring.first_delivery(requests).join(deliveries, "request_id")
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    return (first.withColumn("_d", delay).groupBy("model_name").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("_n") > 1).alias("n_repeated"),
+        F.count("_d").alias("n_with_client_time"),
+        F.avg("_d").alias("mean_delay_s"),
+        F.max("_d").alias("max_delay_s"),
+        F.percentile_approx("_d", 0.95, 10000).alias("p95_delay_s"),
+        F.count_if(F.col("_d") > LATE_AFTER_SECONDS).alias("n_late")))

@@ -271,3 +271,77 @@ b AS (SELECT run_id, experiment,
              list_position(list_transform(val_loss, lambda x: isnan(x) OR isinf(x)), true) AS b FROM h)
 SELECT run_id, experiment, least(a, b)::INTEGER AS first_bad_epoch FROM b WHERE least(a, b) IS NOT NULL
 """
+
+ENSURE_EXPERIMENTS_SQL = """
+SELECT experiment_id, name, false AS created FROM experiments
+UNION ALL
+SELECT md5(experiment), experiment, true FROM (SELECT DISTINCT experiment FROM run_histories)
+WHERE experiment NOT IN (SELECT name FROM experiments)
+"""
+
+MERGE_PARAMS_SQL = f"""
+SELECT c.run_id, c.key, c.value FROM ({PROJECT_PARAMS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM tracked_params p WHERE p.run_id = c.run_id AND p.key = c.key)
+"""
+
+MERGE_METRICS_SQL = f"""
+SELECT c.run_id, c.key, c.step, c.value FROM ({UNPIVOT_HISTORY_SQL} UNION ALL {FINAL_METRIC_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM tracked_metrics m
+                  WHERE m.run_id = c.run_id AND m.key = c.key AND m.step = c.step)
+"""
+
+_EXPERIMENTS_AFTER_SQL = f"SELECT experiment_id, name FROM ({ENSURE_EXPERIMENTS_SQL})"
+
+RECORD_RUNS_SQL = f"""
+SELECT v.run_id, e.experiment_id, v.start_time, 'active' AS lifecycle, 'FINISHED' AS status, v.model_uri
+FROM ({_VALID_SQL}) v JOIN ({_EXPERIMENTS_AFTER_SQL}) e ON e.name = v.experiment
+WHERE v.run_id NOT IN (SELECT run_id FROM tracked_runs)
+"""
+
+APPEND_RUNS_SQL = f"""
+SELECT run_id, experiment_id, start_time, lifecycle, status, model_uri FROM tracked_runs
+UNION ALL {RECORD_RUNS_SQL}
+"""
+
+PEAK_METRIC_PER_RUN_SQL = f"""
+WITH v AS (SELECT * FROM tracked_metrics WHERE key = 'val_acc'),
+p AS (SELECT run_id, max(value) FILTER (WHERE NOT isnan(value)) AS peak,
+             count(DISTINCT step)::INTEGER AS n_steps FROM v GROUP BY run_id)
+SELECT p.run_id, p.peak,
+       (SELECT min(step) FROM v WHERE v.run_id = p.run_id AND v.value = p.peak)::INTEGER AS peak_step,
+       l.value AS last_value, p.n_steps
+FROM p JOIN ({LATEST_METRICS_SQL}) l ON l.run_id = p.run_id AND l.key = 'val_acc'
+"""
+
+PARAM_SWEEP_SUMMARY_SQL = f"""
+WITH l AS (SELECT run_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS latest
+           FROM ({LATEST_METRICS_SQL}) WHERE key = 'val_acc')
+SELECT r.experiment_id, p.key, p.value, count(*) AS n_runs, avg(l.latest) AS mean_val_acc
+FROM tracked_runs r JOIN tracked_params p ON p.run_id = r.run_id
+LEFT JOIN l ON l.run_id = r.run_id
+WHERE r.lifecycle = 'active'
+  AND p.key IN ('model_type', 'img_size', 'augment', 'optimizer', 'dropout', 'dense_units', 'bath_norm')
+GROUP BY r.experiment_id, p.key, p.value
+"""
+
+_STORE_RUNS_AFTER_SQL = APPEND_RUNS_SQL
+
+_METRICS_AFTER_SQL = f"""
+SELECT run_id, key, step, value, logged_at FROM tracked_metrics
+UNION ALL SELECT run_id, key, step, value, TIMESTAMPTZ '2100-01-01 00:00:00+00' FROM ({MERGE_METRICS_SQL})
+"""
+
+RECORD_AND_SELECT_SQL = f"""
+WITH runs AS ({_STORE_RUNS_AFTER_SQL}),
+exps AS ({_EXPERIMENTS_AFTER_SQL}),
+latest AS (SELECT run_id, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY step DESC, logged_at DESC, value DESC) AS n
+    FROM ({_METRICS_AFTER_SQL}) WHERE key = 'val_acc') WHERE n = 1),
+c AS (SELECT r.experiment_id, e.name, r.run_id, r.start_time,
+             CASE WHEN isnan(l.value) THEN NULL ELSE l.value END AS value
+      FROM runs r JOIN exps e ON e.experiment_id = r.experiment_id
+      LEFT JOIN latest l ON l.run_id = r.run_id WHERE r.lifecycle = 'active'),
+k AS (SELECT *, row_number() OVER (PARTITION BY experiment_id
+                                   ORDER BY value DESC NULLS LAST, start_time DESC, run_id) AS rank FROM c)
+SELECT experiment_id, name, run_id, start_time, value FROM k WHERE rank = 1
+"""

@@ -37,6 +37,14 @@ CASES = {
     "metric_step_conflicts": (T.metric_step_conflicts, T.METRIC_STEP_CONFLICTS_SQL),
     "experiment_summary": (T.experiment_summary, T.EXPERIMENT_SUMMARY_SQL),
     "diverged_runs": (T.diverged_runs, T.DIVERGED_RUNS_SQL),
+    "ensure_experiments": (T.ensure_experiments, T.ENSURE_EXPERIMENTS_SQL),
+    "merge_params": (T.merge_params, T.MERGE_PARAMS_SQL),
+    "merge_metrics": (T.merge_metrics, T.MERGE_METRICS_SQL),
+    "record_runs": (T.record_runs, T.RECORD_RUNS_SQL),
+    "append_runs": (T.append_runs, T.APPEND_RUNS_SQL),
+    "record_and_select": (T.record_and_select, T.RECORD_AND_SELECT_SQL),
+    "peak_metric_per_run": (T.peak_metric_per_run, T.PEAK_METRIC_PER_RUN_SQL),
+    "param_sweep_summary": (T.param_sweep_summary, T.PARAM_SWEEP_SUMMARY_SQL),
     "latest_model_version": (S.latest_model_version, S.LATEST_MODEL_VERSION_SQL),
     "pinned_model_version": (S.pinned_model_version, S.PINNED_MODEL_VERSION_SQL),
     "resolve_request_models": (S.resolve_request_models, S.RESOLVE_REQUEST_MODELS_SQL),

@@ -19,7 +19,7 @@ from pawtrail.functions.models import Loader, OnnxModel, score_column
 from pawtrail.operators import registry, scoring
 from pawtrail.plans.corpus_jobs import CORPUS_ROOT
 from pawtrail.sources import corpus
-from pawtrail.sources.catalog import fresh_location, read_table
+from pawtrail.sources.catalog import fresh_location, local_path, read_table
 
 PINNED_NAME, PINNED_VERSION = "petnet-torch", 7
 
@@ -127,31 +127,48 @@ def classify_with_model_file(spark: SparkSession, tables_dir: str, model_path: s
     """Score both services' requests and the corpus images with an ONNX classifier file.
 
     The file must take ``(batch, 3, 16, 16)`` float32 inputs, channels first.
-    Batch-service items are laid out channels first before scoring.
+    Single requests are laid out channels first by the request decoder; batch
+    items arrive channels last and the loader transposes them in the task.
+    Returns ``source, id, item, scores, class_id, class_name, error`` where
+    ``source`` is ``request`` or ``image`` and an image's id is ``label/file_name``.
     """
-    loader = OnnxModel(model_path, (3, 16, 16))
+    h, w, c = scoring.IMAGE_SHAPE
+    first = OnnxModel(model_path, (c, h, w))
+    last = OnnxModel(model_path, (c, h, w), channels_last=True)
     requests = _requests(spark, tables_dir)
-    single = scoring.classify_single(requests, loader=loader).select(
-        F.lit("request").alias("source"), F.col("request_id").alias("id"), F.lit(0).alias("item"),
-        "scores", "class_id", "class_name", "error")
-    images = score_image_files(read_table(spark, tables_dir, "image_files"), loader).select(
+    cols = ("scores", "class_id", "class_name", "error")
+    single = scoring.classify_single(requests, loader=first).select(
+        F.lit("request").alias("source"), F.col("request_id").alias("id"), F.lit(0).alias("item"), *cols)
+    batch = scoring.classify_batches(requests, loader=last).select(
+        F.lit("request").alias("source"), F.col("request_id").alias("id"), "item", *cols)
+    images = score_image_files(read_table(spark, tables_dir, "image_files"), first).select(
         F.lit("image").alias("source"), F.concat_ws("/", "label", "file_name").alias("id"),
-        F.lit(0).alias("item"), "scores", "class_id", "class_name", "error")
-    return single.unionByName(images)
+        F.lit(0).alias("item"), *cols)
+    return single.unionByName(batch).unionByName(images)
 
 
-def classify_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score with the team's trained model: the newest registered ``petnet-onnx`` version.
+TRAINED_MODEL_NAME = "petnet-onnx"
+
+
+def classify_with_registered_model(spark: SparkSession, tables_dir: str, model_versions: DataFrame,
+                                   name: str = TRAINED_MODEL_NAME) -> DataFrame:
+    """Score with the newest version of ``name`` in the given registry table.
 
     The registry row names the artifact; it must be reachable from every
     executor. Without a readable artifact the job fails, as a scoring job
-    whose model cannot load must.
+    whose model cannot load must. Only the one registry row reaches the driver.
     """
-    latest = registry.latest_model_version(read_table(spark, tables_dir, "model_versions"))
-    row = latest.where(F.col("name") == "petnet-onnx").select("model_uri").first()
-    if row is None or not os.path.exists(row.model_uri):
-        raise FileNotFoundError(f"no readable petnet-onnx artifact: {row.model_uri if row else None}")
-    return classify_with_model_file(spark, tables_dir, row.model_uri)
+    latest = registry.latest_model_version(model_versions)
+    row = latest.where(F.col("name") == name).select("model_uri").first()
+    path = local_path(row.model_uri) if row is not None else None
+    if path is None or not os.path.exists(path):
+        raise FileNotFoundError(f"no readable {name} artifact: {row.model_uri if row else None}")
+    return classify_with_model_file(spark, tables_dir, path)
+
+
+def classify_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score with the team's trained model: the newest registered ``petnet-onnx`` version."""
+    return classify_with_registered_model(spark, tables_dir, read_table(spark, tables_dir, "model_versions"))
 
 
 # DuckDB SQL stating the same results over the input tables, used as test oracles.

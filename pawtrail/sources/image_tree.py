@@ -1,11 +1,14 @@
 """A file-tree sink: one file per row, written by executors.
 
-Spark's ``image`` and ``binaryFile`` sources cannot write, so this Python data
-source does. Each row carries ``relative_path`` and ``content``; the file is
-written as ``<root>/<relative_path>``. Folders are created as needed. Every
-file is first written under a unique hidden name in its folder and then
-renamed over the target, so a retried or speculative task leaves whole files
-only and a rerun replaces them. An I/O error fails the task.
+Spark's ``image`` and ``binaryFile`` sources cannot write, so files are
+written from an Arrow-batched map. Each row carries ``relative_path`` and
+``content``; the file is written as ``<root>/<relative_path>``. Folders are
+created as needed. Every file is first written under a unique hidden name in
+its folder and then renamed over the target, so a retried or speculative task
+leaves whole files only and a rerun replaces them. An I/O error fails the task.
+
+The map yields each row without its bytes, so one pass over the input both
+writes the tree and produces its manifest (write the manifest to run it).
 
 The root must be a file-system path that all executors see (a shared mount).
 """
@@ -14,56 +17,38 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
-
-FORMAT = "pawtrail_image_tree"
-
-
-@dataclass
-class TreeCommit(WriterCommitMessage):
-    files: int
-    bytes: int
-
-
-class _TreeWriter(DataSourceWriter):
-    def __init__(self, root: str):
-        self.root = root
 
-    def write(self, iterator):
-        files = written = 0
-        for row in iterator:
-            target = os.path.join(self.root, row["relative_path"])
-            folder, name = os.path.split(target)
-            os.makedirs(folder, exist_ok=True)
-            staging = os.path.join(folder, f".{uuid.uuid4().hex}.{len(name)}.part")
-            with open(staging, "wb") as out:
-                out.write(row["content"])
-            os.replace(staging, target)
-            files += 1
-            written += len(row["content"])
-        return TreeCommit(files, written)
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
-class ImageTreeSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
+def _write_file(root: str, relative_path: str, content: bytes) -> None:
+    target = os.path.join(root, relative_path)
+    folder, name = os.path.split(target)
+    os.makedirs(folder, exist_ok=True)
+    staging = os.path.join(folder, f".{uuid.uuid4().hex}.{len(name)}.part")
+    with open(staging, "wb") as out:
+        out.write(content)
+    os.replace(staging, target)
 
-    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
-        root = self.options.get("path")
-        if not root:
-            raise ValueError("the image tree sink needs a root path")
-        return _TreeWriter(root)
 
+def written_files(rows: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``content`` to ``<root>/<relative_path>``; the rows without ``content``.
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(ImageTreeSource)
+    Lazy like any transformation: the files are written when the result is
+    computed, so compute it once (e.g. by writing it as the manifest).
+    Recomputing rewrites the same files, which is harmless.
+    """
+    kept = [f for f in rows.schema.fields if f.name != "content"]
+    names = [f.name for f in kept]
 
+    def write_batches(batches):
+        for batch in batches:
+            paths = batch.column("relative_path").to_pylist()
+            blobs = batch.column("content").to_pylist()
+            for rel, blob in zip(paths, blobs):
+                _write_file(root, rel, blob)
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names], names=names)
 
-def write_tree(spark: SparkSession, rows: DataFrame, root: str) -> None:
-    """Write ``relative_path, content`` rows as files under ``root``."""
-    register(spark)
-    rows.select("relative_path", "content").write.format(FORMAT).mode("append").save(root)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    return rows.mapInArrow(write_batches, schema)

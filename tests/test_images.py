@@ -115,3 +115,23 @@ def test_write_prepared_round_trips(spark, sf01):
     first = sorted(J.write_prepared(spark, sf01).collect())
     second = sorted(J.write_prepared(spark, sf01).collect())
     assert first == second and first
+
+
+def test_written_files_write_whole_files_and_yield_the_manifest(spark, tmp_path):
+    from pawtrail.sources.image_tree import written_files
+
+    rows = spark.createDataFrame(
+        [("Train/Cat/a.jpg", "a.jpg", b"\x00\x01"), ("Test/Dog/b jpg.png", "b jpg.png", b""),
+         ("Train/Cat/c.jpg", "c.jpg", bytes(range(256)) * 40)],
+        "relative_path string, file_name string, content binary").repartition(2)
+    root = str(tmp_path / "tree")
+    for _ in range(2):  # a rerun replaces the same files
+        manifest = written_files(rows, root)
+        assert manifest.columns == ["relative_path", "file_name"]
+        assert sorted(r.relative_path for r in manifest.collect()) == [
+            "Test/Dog/b jpg.png", "Train/Cat/a.jpg", "Train/Cat/c.jpg"]
+    for r in rows.collect():
+        with open(os.path.join(root, r.relative_path), "rb") as f:
+            assert f.read() == bytes(r.content)
+    leftovers = [n for _, _, names in os.walk(root) for n in names if n.endswith(".part")]
+    assert not leftovers

@@ -229,3 +229,33 @@ def metric_step_conflicts(metrics: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 1)
             .select("run_id", "key", "step", "n_rows", "min_value", "max_value",
                     F.col("_k.value").alias("kept_value")))
+
+
+EARLY_STOPPING_KEYS = ("val_loss", "val_acc", "train_acc")
+
+
+def early_stopping_report(metrics: DataFrame) -> DataFrame:
+    """Per run: where validation loss bottomed out, and how far training went past it.
+
+    Each (run, step) first resolves its counted value per key (latest log,
+    then the larger value), pivoted into one row per step; then per run the
+    step with the lowest non-NaN validation loss (earliest on ties) with its
+    validation accuracy, the last step with its train and validation
+    accuracy, their gap, and the steps run after the best one. Two
+    aggregations with map-side partial results; no run is gathered whole.
+    """
+    rows = metrics.where(F.col("key").isin(*EARLY_STOPPING_KEYS))
+    counted = [F.max(F.when(F.col("key") == k, F.struct("logged_at", "value"))).getField("value").alias(k)
+               for k in EARLY_STOPPING_KEYS]
+    steps = rows.groupBy("run_id", "step").agg(*counted)
+    finite_loss = F.when(~F.isnan("val_loss"), F.col("val_loss"))
+    best = F.min(F.when(finite_loss.isNotNull(), F.struct(
+        finite_loss.alias("loss"), F.col("step").alias("step"), F.col("val_acc").alias("acc"))))
+    last = F.max(F.struct("step", "train_acc", "val_acc"))
+    per_run = steps.groupBy("run_id").agg(best.alias("_b"), last.alias("_l"))
+    return per_run.select(
+        "run_id", F.col("_b.step").alias("best_step"), F.col("_b.loss").alias("best_val_loss"),
+        F.col("_b.acc").alias("val_acc_at_best"), F.col("_l.step").alias("last_step"),
+        F.col("_l.train_acc").alias("last_train_acc"), F.col("_l.val_acc").alias("last_val_acc"),
+        (F.col("_l.train_acc") - F.col("_l.val_acc")).alias("last_gap"),
+        (F.col("_l.step") - F.col("_b.step")).alias("steps_after_best"))

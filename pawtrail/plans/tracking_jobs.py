@@ -345,3 +345,32 @@ k AS (SELECT *, row_number() OVER (PARTITION BY experiment_id
                                    ORDER BY value DESC NULLS LAST, start_time DESC, run_id) AS rank FROM c)
 SELECT experiment_id, name, run_id, start_time, value FROM k WHERE rank = 1
 """
+
+
+def early_stopping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked run, the early-stopping point by validation loss and the overfitting gap at the end."""
+    return R.early_stopping_report(_t(spark, tables_dir, "tracked_metrics"))
+
+
+EARLY_STOPPING_REPORT_SQL = """
+WITH c AS (
+  SELECT run_id, key, step, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, key, step ORDER BY logged_at DESC, value DESC) AS n
+    FROM tracked_metrics WHERE key IN ('val_loss', 'val_acc', 'train_acc')) WHERE n = 1),
+s AS (
+  SELECT run_id, step,
+         max(value) FILTER (WHERE key = 'val_loss') AS val_loss,
+         max(value) FILTER (WHERE key = 'val_acc') AS val_acc,
+         max(value) FILTER (WHERE key = 'train_acc') AS train_acc
+  FROM c GROUP BY run_id, step),
+b AS (SELECT run_id, min(val_loss) FILTER (WHERE NOT isnan(val_loss)) AS best_val_loss,
+             max(step) AS last_step FROM s GROUP BY run_id),
+bs AS (SELECT s.run_id, min(s.step) AS best_step FROM s JOIN b ON s.run_id = b.run_id
+       AND s.val_loss = b.best_val_loss GROUP BY s.run_id)
+SELECT b.run_id, bs.best_step, b.best_val_loss, sb.val_acc AS val_acc_at_best, b.last_step,
+       sl.train_acc AS last_train_acc, sl.val_acc AS last_val_acc,
+       sl.train_acc - sl.val_acc AS last_gap, b.last_step - bs.best_step AS steps_after_best
+FROM b LEFT JOIN bs ON bs.run_id = b.run_id
+LEFT JOIN s sb ON sb.run_id = b.run_id AND sb.step = bs.best_step
+JOIN s sl ON sl.run_id = b.run_id AND sl.step = b.last_step
+"""

@@ -37,6 +37,7 @@ CASES = {
     "metric_step_conflicts": (T.metric_step_conflicts, T.METRIC_STEP_CONFLICTS_SQL),
     "experiment_summary": (T.experiment_summary, T.EXPERIMENT_SUMMARY_SQL),
     "diverged_runs": (T.diverged_runs, T.DIVERGED_RUNS_SQL),
+    "early_stopping_report": (T.early_stopping_report, T.EARLY_STOPPING_REPORT_SQL),
     "ensure_experiments": (T.ensure_experiments, T.ENSURE_EXPERIMENTS_SQL),
     "merge_params": (T.merge_params, T.MERGE_PARAMS_SQL),
     "merge_metrics": (T.merge_metrics, T.MERGE_METRICS_SQL),

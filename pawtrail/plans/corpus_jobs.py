@@ -19,54 +19,66 @@ CORPUS_ROOT = "dbfs:/mnt/prod/images/pets"
 
 
 def kept_files(spark: SparkSession, tables_dir: str, with_content: bool = False) -> DataFrame:
+    """Kept corpus files (class-folder children whose name contains jpg), one row per path."""
     return corpus.scan_class_folders(read_table(spark, tables_dir, "image_files"), CORPUS_ROOT,
                                      with_content=with_content)
 
 
 def scan_class_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing of every class folder: label, file name and path of each kept file, without reading bytes."""
     return kept_files(spark, tables_dir)
 
 
 def filter_image_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every direct child of a class folder with whether the name filter keeps it."""
     return corpus.filter_image_names(read_table(spark, tables_dir, "image_files"), CORPUS_ROOT)
 
 
 def class_folder_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-level corpus folder: files, direct children, kept and dropped names, deeper files, kept bytes."""
     return corpus.class_folder_inventory(read_table(spark, tables_dir, "image_files"), CORPUS_ROOT)
 
 
 def resolve_source_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept file with the local mount path the decoder opens (storage scheme replaced by the mount)."""
     return kept_files(spark, tables_dir).select(
         "label", "file_name", "path", paths.source_path(CORPUS_ROOT).alias("source_path"))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded holdout of ceil(fraction x class size) files per class; the rest are kept."""
     return splits.holdout_split(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
 def train_val_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept file of a splittable class in exactly one of Train, Validation and Test, with exact seeded sizes."""
     return splits.train_val_test_split(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
 def too_small_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes too small to leave any file in Train, with their size; they are reported, not split."""
     return splits.too_small_classes(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
 def output_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each split file is written: <mount>/Preprocessed/<split>/<label>/<file_name>."""
     split = splits.train_val_test_split(kept_files(spark, tables_dir).select("label", "file_name"))
     return split.select("label", "file_name", "split",
                         paths.output_path(paths.mount_root(CORPUS_ROOT)).alias("output_path"))
 
 
 def union_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-pass split: Test and Validation both drawn from the whole class with one seed."""
     return splits.union_splits(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preparation report: per class, kept files and how many land in Train, Validation and Test."""
     return splits.split_counts(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
 def threshold_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept file split by a stable hash threshold, so its split never moves as files arrive."""
     return splits.threshold_split(kept_files(spark, tables_dir).select("label", "file_name")).select(
         "label", "file_name", "split", "h")
 

@@ -36,22 +36,27 @@ def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch service over every request: one result per image of a valid batch, one error row otherwise."""
     return scoring.classify_batches(_requests(spark, tables_dir))
 
 
 def decode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request body parsed to a tensor shape and flat values, or an error kind, without scoring."""
     return scoring.decode_requests(_requests(spark, tables_dir))
 
 
 def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid single image laid out channels first as floats; grey images gain a channel axis."""
     return scoring.to_tensor(_requests(spark, tables_dir))
 
 
 def batch_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The input shape the model receives per item: a leading batch axis of one, or one row per batch item."""
     return scoring.batch_axis(_requests(spark, tables_dir))
 
 
 def argmax_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-based position of the largest value of each decoded request, first position winning ties."""
     return scoring.argmax_scores(_requests(spark, tables_dir))
 
 
@@ -61,11 +66,13 @@ def _both_services(spark: SparkSession, tables_dir: str, keep=()) -> tuple[DataF
 
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted class names per item of both services; errors and unknown ids have no name."""
     single, batch = _both_services(spark, tables_dir)
     return scoring.decode_labels(scoring.labelled_items(single, batch))
 
 
 def predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw class scores of the model for every valid item of both services."""
     single, batch = _both_services(spark, tables_dir)
     rows = single.select("request_id", F.lit(0).alias("item"), "scores", "error").unionByName(
         batch.select("request_id", "item", "scores", "error"))
@@ -73,18 +80,22 @@ def predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_scoring_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error kind of every request that cannot be scored, one row per request."""
     return scoring.capture_scoring_errors(_requests(spark, tables_dir))
 
 
 def request_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model name, distinct requests that are valid and that fail for each error kind."""
     return scoring.request_error_report(_requests(spark, tables_dir))
 
 
 def regroup_batch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One answer per batch request: predicted class ids in item order, as the batch service replies."""
     return scoring.regroup_batch_predictions(scoring.classify_batches(_requests(spark, tables_dir)))
 
 
 def prediction_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored images per model name and predicted class across both services."""
     single, batch = _both_services(spark, tables_dir)
     rows = (single.where(F.col("error").isNull()).select(F.lit(scoring.SINGLE_MODEL).alias("model_name"),
                                                           "class_name")
@@ -106,19 +117,23 @@ def score_image_files(files: DataFrame, loader: Loader = scoring.STAND_IN) -> Da
 
 
 def classify_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept corpus image resized to the model input, scored and named."""
     return score_image_files(read_table(spark, tables_dir, "image_files"))
 
 
 def latest_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest registered version of each model name, with its artifact location."""
     return registry.latest_model_version(read_table(spark, tables_dir, "model_versions"))
 
 
 def pinned_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The artifact of one model at a pinned version, or no row if that version does not exist."""
     return registry.pinned_model_version(read_table(spark, tables_dir, "model_versions"),
                                          PINNED_NAME, PINNED_VERSION)
 
 
 def resolve_request_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request with the newest registered version of the model it names."""
     requests = scoring.first_delivery(_requests(spark, tables_dir))
     return registry.resolve_request_models(requests, read_table(spark, tables_dir, "model_versions"))
 

@@ -24,10 +24,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def working_store(spark: SparkSession, tables_dir: str) -> TrackingStore:
+    """A fresh copy of the tracking store tables, so a logging job never alters its input."""
     return TrackingStore.copy_of(spark, tables_dir, fresh_location(spark, "tracking-store"))
 
 
 def validate_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending training result, deduplicated, with whether it can be logged and why not."""
     return R.validate_histories(_t(spark, tables_dir, "run_histories"))
 
 
@@ -42,22 +44,27 @@ def ensure_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight logged parameters of each valid run: seven required keys and the framework."""
     return R.project_params(R.valid_histories(_t(spark, tables_dir, "run_histories")))
 
 
 def unpivot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid run's four per-epoch series as metric rows, steps counted from one."""
     return R.unpivot_history(R.valid_histories(_t(spark, tables_dir, "run_histories")))
 
 
 def final_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid run's test accuracy as one metric row at step zero."""
     return R.final_metric(R.valid_histories(_t(spark, tables_dir, "run_histories")))
 
 
 def record_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log the pending results into a store copy; return the run rows this call appended."""
     return tracking.record_runs(_t(spark, tables_dir, "run_histories"), working_store(spark, tables_dir))
 
 
 def append_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log the pending results into a store copy; return its run table afterwards."""
     store = working_store(spark, tables_dir)
     tracking.record_runs(_t(spark, tables_dir, "run_histories"), store)
     return store.read("tracked_runs")
@@ -86,15 +93,18 @@ def merge_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs not deleted; failed, killed and running runs stay eligible."""
     return R.active_runs(_t(spark, tables_dir, "tracked_runs"))
 
 
 def runs_of_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All runs of the experiment named pets-baseline, resolved through its id."""
     return R.runs_of_experiment(_t(spark, tables_dir, "experiments"), _t(spark, tables_dir, "tracked_runs"),
                                 EXPERIMENT)
 
 
 def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and metric key, the value logged at the last step."""
     return R.latest_metrics(_t(spark, tables_dir, "tracked_metrics"))
 
 
@@ -111,42 +121,51 @@ def best_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_run_per_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best active run of every experiment by latest validation accuracy."""
     return R.best_runs(*_store_tables(spark, tables_dir), metric="val_acc")
 
 
 def best_run_lowest_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best active run of every experiment by lowest latest validation loss."""
     return R.best_runs(*_store_tables(spark, tables_dir), metric="val_loss", ascending=True)
 
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best active runs of each experiment by latest validation accuracy, ranked."""
     cands = R.ranked_candidates(*_store_tables(spark, tables_dir), "val_acc")
     return R.top_runs(cands, 5).select("experiment_id", "rank", "run_id", "value")
 
 
 def record_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log a whole sweep into a store copy, then pick each experiment's best run from it."""
     store = working_store(spark, tables_dir)
     tracking.record_runs(_t(spark, tables_dir, "run_histories"), store)
     return tracking.select_best(store, "val_acc")
 
 
 def peak_metric_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the best validation accuracy reached, the first step reaching it and the last value."""
     return R.peak_metric_per_run(_t(spark, tables_dir, "tracked_metrics"))
 
 
 def diverged_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending results whose loss went to NaN or infinity, with the first such epoch."""
     return R.diverged_runs(_t(spark, tables_dir, "run_histories"))
 
 
 def param_sweep_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, parameter and value: active runs using it and their mean latest validation accuracy."""
     return R.param_sweep_summary(_t(spark, tables_dir, "tracked_runs"), _t(spark, tables_dir, "tracked_params"),
                                  _t(spark, tables_dir, "tracked_metrics"))
 
 
 def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, runs by lifecycle and status and how many logged validation accuracy."""
     return R.experiment_summary(*_store_tables(spark, tables_dir))
 
 
 def metric_step_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric steps a run logged more than once, with the spread of values and the one that counts."""
     return R.metric_step_conflicts(_t(spark, tables_dir, "tracked_metrics"))
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtrail.llm import sentence_pieces, token_counts, toxicity, url_filter
+from pawtrail.llm import sentence_pieces, simhash, token_counts, toxicity, url_filter
 from pawtrail.sources.catalog import read_table
 
 URL_BLOCKS = ("net/", "example.com/de/")
@@ -57,3 +57,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", F.expr(f"{fold} = 2").alias("held_out"), "score",
                     (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its SimHash over four-word shingles and its group at up to four differing bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)

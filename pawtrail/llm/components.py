@@ -52,7 +52,8 @@ def split_lists(postings: DataFrame, key: list[str], member: str, block: int) ->
     Keys with one member go. A list of more than ``block`` members is cut into
     random blocks, and each pair of blocks becomes a list of its own, named by
     ``_low`` and ``_high``; any two members still meet, and no list holds more
-    than about twice ``block`` rows.
+    than about twice ``block`` rows. ``_side`` tells the two blocks apart, and
+    ``_home`` marks rows in the one list where pairs inside their block count.
     """
     sizes = postings.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block).cast("int")
@@ -62,5 +63,7 @@ def split_lists(postings: DataFrame, key: list[str], member: str, block: int) ->
     partners = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: (F.col("_blocks") == 1) | (other != F.col("_block")))
     return (dealt.withColumn("_other", F.explode(partners))
-            .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+            .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other"),
+                          "_side": F.col("_block") < F.col("_other"),
+                          "_home": F.col("_other") == (F.col("_block") + 1) % F.col("_blocks")})
             .drop("_n", "_blocks", "_block", "_other"))

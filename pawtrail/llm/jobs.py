@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtrail.llm import sentence_pieces, simhash, token_counts, toxicity, url_filter
+from pawtrail.llm import sentence_pieces, simhash, token_counts, toxicity, url_filter, vector_links
 from pawtrail.sources.catalog import read_table
 
 URL_BLOCKS = ("net/", "example.com/de/")
@@ -62,3 +62,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its SimHash over four-word shingles and its group at up to four differing bits."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, how many others of its label are nearly equal, and its group."""
+    return vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)

@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtrail.llm import sentence_pieces, simhash, token_counts, toxicity, url_filter, vector_links
-from pawtrail.sources.catalog import read_table
+from pawtrail.llm import (decontamination, language_id, resharding, sentence_pieces, simhash, token_counts,
+                          toxicity, url_filter, vector_links)
+from pawtrail.sources.catalog import read_table, table_path
 
 URL_BLOCKS = ("net/", "example.com/de/")
 URL_ALLOWS = ("example.net/en/", "org/fr/")
 TOXIC_FROM = 0.3
 FIT_ROWS = 4_000
+LANGUAGE_ROWS = 4_000
+SHARDS = 40
 
 
 def vocabulary(name: str) -> str:
@@ -67,3 +70,26 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per embedding, how many others of its label are nearly equal, and its group."""
     return vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its language; a third of the documents, by key, is held out of the fit."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.expr("crc32(cast(doc_id as string)) % 3 = 1")
+    sample = language_id.labelled_excerpts(docs.where(~held_out), "lang", LANGUAGE_ROWS).collect()
+    model = language_id.train_language_model([r.text for r in sample], [r.label for r in sample])
+    return (language_id.identify_language(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place when the table's files become 40 shards of near equal bytes."""
+    placed = resharding.reshard(spark, table_path(tables_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", resharding.row_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the item and the score."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

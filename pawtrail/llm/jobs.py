@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtrail.llm import (decontamination, language_id, resharding, sentence_pieces, simhash, token_counts,
-                          toxicity, url_filter, vector_links)
+from pawtrail.llm import (decontamination, importance, language_id, resharding, sentence_pieces, simhash,
+                          token_counts, toxicity, url_filter, vector_links)
 from pawtrail.sources.catalog import read_table, table_path
 
 URL_BLOCKS = ("net/", "example.com/de/")
@@ -93,3 +93,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, with the item and the score."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """The documents that importance resampling draws towards those labelled good."""
+    docs = read_table(spark, tables_dir, "documents") if docs is None else docs
+    labels = read_table(spark, tables_dir, "labels")
+    sample = toxicity.labelled_sample(docs, labels, "quality", FIT_ROWS).collect()
+    model = importance.train_quality(importance.raw_counts(docs), [r.text for r in sample], [r.label for r in sample])
+    return importance.resample(docs, model)

@@ -15,7 +15,6 @@ import heapq
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -24,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawtrail.llm.worker_state import held
+
 SPACE = "▁"
 RUN_START = re.compile(r"(?<! ) ")
 # Within a chunk, merges can't cross from a letter to punctuation or past a line
@@ -31,8 +32,8 @@ RUN_START = re.compile(r"(?<! ) ")
 INNER_CUT = re.compile(r"(?<=[^\W\d_])(?=[^\w\s▁])|(?<=\n)|(?=\n)")
 NEVER = 1 << 40
 SHORT = 40
-CACHED_CHUNKS = 1_000_000
-CACHED_LENGTH = 64
+CACHED_CHUNKS = 150_000
+CACHED_LENGTH = 32
 
 
 class PieceMerger:
@@ -159,12 +160,6 @@ class PieceMerger:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-@lru_cache(maxsize=1)
-def merger_of(path: str) -> PieceMerger:
-    """One merger for each Python worker, so that its chunks serve later tasks too."""
-    return PieceMerger(path)
-
-
 def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``docs`` with ``piece_ids`` (array of int): each whole text with begin and end ids.
 
@@ -175,10 +170,10 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        merger = merger_of(model)
+        merger = held(PieceMerger, model)
         for batch in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for k in range(0, len(batch), 256)
-                             for x in merger.encode(batch.iloc[k:k + 256].tolist())], dtype=object)
+            for k in range(0, len(batch), 256):  # small results keep the memory low
+                yield pd.Series([np.frombuffer(x, "<i4") for x in merger.encode(batch.iloc[k:k + 256].tolist())], dtype=object)
 
     return docs.withColumn("piece_ids", ids(F.coalesce(F.col(text), F.lit(""))))
 
@@ -206,7 +201,7 @@ def digest_round_trips(docs: DataFrame, model: str, text: str = "text") -> DataF
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        merger = merger_of(model)
+        merger = held(PieceMerger, model)
         for batch in batches:
             rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                      hashlib.sha256(merger.decode(ids).encode()).hexdigest())

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -20,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawtrail.llm.worker_state import held
+
 # The published split pattern of the byte-level vocabulary.
 PRETOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -27,7 +28,7 @@ PRETOKEN = regex.compile(
 CUT = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" (?=\s|$)")
 UNRANKED = np.iinfo(np.int64).max
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 400_000
 CACHED_LENGTH = 64
 
 
@@ -148,12 +149,6 @@ class TokenCounter:
         return counts
 
 
-@lru_cache(maxsize=1)
-def counter_of(path: str) -> TokenCounter:
-    """One counter for each Python worker, so that its chunks serve later tasks too."""
-    return TokenCounter(path)
-
-
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: int = 1024) -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit``).
 
@@ -165,7 +160,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: in
 
     @F.pandas_udf("int")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = counter_of(vocabulary)
+        counter = held(TokenCounter, vocabulary)
         for batch in batches:
             # Few texts at a time keep the arrays small whatever the batch size.
             yield pd.Series([n for k in range(0, len(batch), 256)

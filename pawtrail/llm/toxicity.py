@@ -14,7 +14,6 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -23,12 +22,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawtrail.llm.worker_state import held
+
 # Compressors search no match in the last bytes of their input; known text after
 # a window lets all of the window be searched.
 TAIL = "  the window ends here. "
 GRAM_SIZES = (5, 6)
-CACHED_WORDS = 1_000_000
-CACHED_LENGTH = 64
+CACHED_WORDS = 200_000
+CACHED_LENGTH = 32
 SAVINGS = (2, 3, 4)
 
 
@@ -169,12 +170,6 @@ def train_toxicity(texts: list[str], toxic: list[int], ordinary_words: int = 20_
     return ToxicityModel(*final, least, float(slope), float(offset))
 
 
-@lru_cache(maxsize=2)
-def windows_of(toxic: bytes, ordinary: bytes) -> WindowSavings:
-    """One set of compressors for each Python worker."""
-    return WindowSavings(toxic, ordinary)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher: likelier toxic) of each whole text.
 
@@ -184,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        windows = windows_of(model.toxic, model.ordinary)
+        windows = held(WindowSavings, model.toxic, model.ordinary)
         for batch in batches:
             saved = np.array([saved_by_hits(windows.savings(t), model.saving) if t and model.toxic else 0 for t in batch])
             yield pd.Series(1 / (1 + np.exp(-(model.slope * np.log1p(saved) + model.offset))), dtype="float64")

@@ -89,6 +89,8 @@ def _decode_png(data: bytes) -> tuple[np.ndarray, int]:
         if kind == b"IHDR":
             header = body
         elif kind == b"PLTE":
+            if len(body) % 3:
+                raise ImageError("bad PNG palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"tRNS":
             alpha_table = body
@@ -148,6 +150,8 @@ def _decode_bmp(data: bytes) -> tuple[np.ndarray, int]:
     rows = np.frombuffer(data, dtype=np.uint8, count=stride * h, offset=offset).reshape(h, stride)
     if bits == 8:
         n_colors = struct.unpack_from("<I", data, 46)[0] or 256
+        if len(data) < 14 + header_size + 4 * n_colors:
+            raise ImageError("truncated BMP palette")
         table = np.frombuffer(data, dtype=np.uint8, count=4 * n_colors, offset=14 + header_size)
         table = table.reshape(-1, 4)[:, :3]
         idx = rows[:, :w]

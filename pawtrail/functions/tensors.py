@@ -150,8 +150,9 @@ def hwc_to_chw(values: Column, shape: Column) -> Column:
     """
     hw = F.get(shape, 0) * F.get(shape, 1)
     c = F.get(shape, 2)
-    return F.transform(F.sequence(F.lit(0), F.size(values) - 1),
-                       lambda i: F.get(values, (i % hw) * c + F.floor(i / hw).cast("int")))
+    # For no values the sequence would count down from 0 to -1.
+    places = F.slice(F.sequence(F.lit(0), F.size(values)), F.lit(1), F.size(values))
+    return F.transform(places, lambda i: F.get(values, (i % hw) * c + F.floor(i / hw).cast("int")))
 
 
 def channels_first() -> tuple[Column, Column]:

@@ -164,3 +164,15 @@ def test_resize_to_same_size_is_identity(h, w, seed):
 def test_channels_first_order():
     px = np.arange(12, dtype=np.uint8).reshape(2, 2, 3)
     assert hwc_to_chw(px).reshape(-1).tolist() == [0, 3, 6, 9, 1, 4, 7, 10, 2, 5, 8, 11]
+
+
+def test_damaged_palettes_are_rejected():
+    # Files made up for the test: a palette of 4 bytes, and one cut off.
+    header = struct.pack(">IIBBBBB", 1, 1, 8, 3, 0, 0, 0)
+    png = (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", header) + _chunk(b"PLTE", b"\0\1\2\3")
+           + _chunk(b"IDAT", zlib.compress(b"\0\0")) + _chunk(b"IEND", b""))
+    info = struct.pack("<IiiHHIIiiII", 40, 1, 1, 1, 8, 0, 4, 0, 0, 200, 0)
+    bmp = b"BM" + struct.pack("<IHHI", 70, 0, 0, 54) + info + b"\0" * 16
+    for blob in (png, bmp):
+        with pytest.raises(codec.ImageError):
+            codec.decode(blob)

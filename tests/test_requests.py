@@ -215,3 +215,11 @@ def test_first_delivery_decides(spark):
     got = {r.request_id: r.model_name for r in scoring.first_delivery(df).collect()}
     assert got == {"a": "petnet-keras", "b": "petnet-torch"}
     assert [r.request_id for r in scoring.classify_single(df).collect()] == ["b"]
+
+
+def test_empty_tensor_has_no_values(spark):
+    from pawtrail.functions.tensors import channels_first
+
+    row = spark.sql("SELECT array(1, 1, 0) AS t_shape, CAST(array() AS array<double>) AS t_values, 3 AS t_rank")
+    _, values = channels_first()
+    assert row.select(values.alias("v")).first().v == []

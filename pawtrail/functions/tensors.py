@@ -4,13 +4,15 @@ A body is valid JSON text holding one object (surrounding white space allowed,
 ``NaN`` and ``Infinity`` are numbers, extra keys ignored) whose ``data`` is a
 rectangular array of numbers. Parsing runs in the JVM:
 
-* ``from_json`` with a corrupt-record field separates text that is not a JSON
-  object (empty, ``null``, cut off, a bare array) from objects;
+* the body is parsed as one field of a larger object whose last field shows that
+  the body ended where it should, so text that is not exactly one JSON object
+  (empty, ``null``, cut off, a bare array, anything after the object) stands out;
 * ``data`` is read as its compact JSON text, so its leading brackets give the
   rank and any token other than a number, bracket or comma marks a leaf that is
   not a number;
 * the text is parsed again as a nested double array of that rank, and the
-  sizes of every level are compared to detect ragged lists.
+  sizes of every level are compared to detect ragged lists; arrays deeper than
+  any service takes are compared as text.
 
 The error kinds, the first that applies: ``malformed``, ``no_data``,
 ``not_numeric``, ``ragged``, then the service rules add ``wrong_rank`` and
@@ -29,6 +31,9 @@ WRONG_RANK, WRONG_SHAPE = "wrong_rank", "wrong_shape"
 # or array punctuation. Anything left after removing these is not a number.
 _NUMERIC_TOKENS = r'"(NaN|Infinity|-Infinity)"|-?[0-9][0-9.eE+-]*|[\[\],]'
 MAX_RANK = 4
+# Quoted, these are texts; the JSON writer would render the bare numbers alike.
+_QUOTED_NUMBERS = r'"(NaN|[+-]?Infinity)"'
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _nested(rank: int) -> str:
@@ -66,6 +71,29 @@ def _rank_shape(arr: Column, rank: int) -> tuple[Column, Column, Column]:
     return F.array(*shape).cast("array<int>"), rect, values
 
 
+def _is_rectangular_text(text: Column, depth: Column) -> Column:
+    """Whether a numeric array of any depth, given as JSON text, is rectangular.
+
+    Step by step all innermost lists that equal the first one become a number.
+    Only a rectangular array ends as one number; a number beside a list shows
+    that depths differ.
+    """
+    numbers = F.regexp_replace(text, r"[^\[\],]+", "0")
+    merged = F.aggregate(
+        F.sequence(F.lit(1), depth), numbers,
+        lambda left, _: F.when(left.rlike(r"0,\[|\],0"), F.lit("ragged")).otherwise(
+            F.replace(left, F.regexp_extract(left, r"\[[0,]*\]", 0), F.lit("0"))))
+    return merged == "0"
+
+
+def _is_text(body: Column) -> Column:
+    """Whether ``data`` is a JSON string. The string ``"[1]"`` and the list ``[1]`` read
+    alike as text, so bodies that may hold a string are parsed once more by type."""
+    as_list, as_number = (F.from_json(body, f"body STRUCT<data: {kind}>", _STRICT)["body"]["data"]
+                          for kind in ("ARRAY<STRING>", "DOUBLE"))
+    return body.rlike(r'"data"\s*:\s*"') & as_list.isNull() & as_number.isNull()
+
+
 def with_tensor(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``t_rank, t_shape, t_values, t_kind, t_empty`` parsed from ``payload``.
 
@@ -77,14 +105,15 @@ def with_tensor(df: DataFrame, payload: str = "payload") -> DataFrame:
     than once by the next step, so Catalyst keeps one evaluation per row
     instead of inlining it into each use (or into a per-element lambda).
     """
-    df = df.withColumn("_obj", F.from_json(F.col(payload), "data STRING, _corrupt STRING",
-                                           {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
-    df = df.withColumn("_text", F.col("_obj.data")).withColumn(
-        "_bad", F.col("_obj").isNull() | F.col("_obj._corrupt").isNotNull())
+    df = df.withColumn("_body", F.concat(
+        F.lit('{"body":'), F.regexp_replace(F.col(payload), _QUOTED_NUMBERS, '"text"'), F.lit(',"body ended":true}')))
+    df = df.withColumn("_obj", F.from_json("_body", "body STRUCT<data: STRING>, `body ended` BOOLEAN", _STRICT))
+    df = df.withColumn("_text", F.col("_obj.body.data")).withColumn(
+        "_bad", F.col("_obj.body").isNull() | F.col("_obj.body ended").isNull())
     text = F.col("_text")
     depth = F.length(F.regexp_extract(text, r"^\[*", 0))
     df = df.withColumn("_depth", depth).withColumn(
-        "_other", F.length(F.regexp_replace(text, _NUMERIC_TOKENS, "")) > 0)
+        "_other", (text == "") | (F.length(F.regexp_replace(text, _NUMERIC_TOKENS, "")) > 0) | _is_text(F.col("_body")))
     for rank in range(1, MAX_RANK + 1):
         df = df.withColumn(f"_p{rank}", F.when(F.col("_depth") == rank, F.from_json(text, _nested(rank))))
 
@@ -103,14 +132,14 @@ def with_tensor(df: DataFrame, payload: str = "payload") -> DataFrame:
     kind = (F.when(F.col("_bad"), F.lit(MALFORMED))
             .when(text.isNull(), F.lit(NO_DATA))
             .when(F.col("_other"), F.lit(NOT_NUMERIC))
-            .when((depth >= 1) & (depth <= MAX_RANK) & ~rect, F.lit(RAGGED)))
+            .when((depth >= 1) & (depth <= MAX_RANK) & ~rect, F.lit(RAGGED))
+            .when((depth > MAX_RANK) & ~_is_rectangular_text(text, depth), F.lit(RAGGED)))
     in_range = kind.isNull() & (depth >= 1) & (depth <= MAX_RANK)
     df = df.select("*", F.when(kind.isNull(), depth).alias("t_rank"),
                    F.when(in_range, shape).alias("t_shape"),
                    F.when(in_range, values).alias("t_values"),
-                   kind.alias("t_kind"),
-                   F.coalesce(text == "[]", F.lit(False)).alias("t_empty"))
-    return df.drop("_obj", "_text", "_bad", "_depth", "_other", *[f"_p{r}" for r in range(1, MAX_RANK + 1)])
+                   kind.alias("t_kind"))
+    return df.drop("_body", "_obj", "_text", "_bad", "_depth", "_other", *[f"_p{r}" for r in range(1, MAX_RANK + 1)])
 
 
 def single_image_kind(channels: int = 3, height: int = 16, width: int = 16) -> Column:
@@ -130,14 +159,13 @@ def single_image_kind(channels: int = 3, height: int = 16, width: int = 16) -> C
 def batch_kind(channels: int = 3, height: int = 16, width: int = 16) -> Column:
     """Error kind under the batch rules: rank 4 ``[N][H][W][C]`` with N >= 1.
 
-    An empty outer list is an empty batch, whatever its nominal rank.
+    An empty list is a level of size 0, so ``[]`` has rank 1.
     """
     rank = F.col("t_rank")
     shape = F.col("t_shape")
     good = (rank == 4) & (F.slice(shape, 2, 3) == F.array(F.lit(height), F.lit(width), F.lit(channels))) \
         & (F.get(shape, 0) >= 1)
     return (F.when(F.col("t_kind").isNotNull(), F.col("t_kind"))
-            .when(F.col("t_empty"), F.lit(WRONG_SHAPE))
             .when(rank != 4, F.lit(WRONG_RANK))
             .when(~good, F.lit(WRONG_SHAPE)))
 

@@ -7,13 +7,17 @@ taken under; every path in ``image_files`` starts with it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtrail.functions import paths
 from pawtrail.operators import splits
 from pawtrail.sources import corpus
-from pawtrail.sources.catalog import read_table
+from pawtrail.sources.catalog import fresh_location, read_table
+
+log = logging.getLogger(__name__)
 
 CORPUS_ROOT = "dbfs:/mnt/prod/images/pets"
 
@@ -51,7 +55,14 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_val_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each kept file of a splittable class in exactly one of Train, Validation and Test, with exact seeded sizes."""
+    """Each kept file of a splittable class in exactly one of Train, Validation and Test, with exact seeded sizes.
+
+    Classes too small to split are reported in a folder of their own below the
+    checkpoint folder, whose path is logged.
+    """
+    report = fresh_location(spark, "too-small-classes")
+    too_small_classes(spark, tables_dir).write.parquet(report)
+    log.info("classes too small to split: %s", report)
     return splits.train_val_test_split(kept_files(spark, tables_dir).select("label", "file_name"))
 
 
@@ -108,9 +119,10 @@ def approx_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each task keeps one bounded sketch per class and sketches merge in the
     final aggregation, so no class's names are ever gathered in one place.
     A theta sketch counts exactly until it holds its nominal entries, so small
-    classes are exact; repeated rows and names hash alike and never inflate it.
+    classes are exact; repeated rows and names hash alike and never inflate it,
+    so copies need not be removed first.
     """
-    kept = kept_files(spark, tables_dir).select("label", "file_name")
+    kept = corpus.kept_rows(read_table(spark, tables_dir, "image_files"), CORPUS_ROOT)
     return (kept.groupBy("label")
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("file_name", THETA_LG_ENTRIES))
                  .cast("double").alias("approx_files")))

@@ -53,13 +53,11 @@ def fresh_location(spark: SparkSession, prefix: str) -> str:
 
 
 def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI or plain path (for Python writers)."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+    """File-system path of a ``file:`` URI or an absolute path, for Python writers.
 
-
-def is_local_uri(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:") or os.path.isabs(uri)
+    Raises FileNotFoundError for any other storage, which Python can't open as a file.
+    """
+    path = uri[len("file:"):] if uri.startswith("file:") else uri
+    if not path.startswith("/"):
+        raise FileNotFoundError(f"{uri} does not lie in a mounted folder, where Python can open single files")
+    return "/" + path.lstrip("/")

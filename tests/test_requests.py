@@ -46,8 +46,6 @@ def py_kind(payload: str, batch: bool) -> str:
     if shape is None:
         return "ragged"
     if batch:
-        if data == []:
-            return "wrong_shape"
         if len(shape) != 4:
             return "wrong_rank"
         return "none" if shape[1:] == (16, 16, 3) and shape[0] >= 1 else "wrong_shape"
@@ -106,6 +104,25 @@ ODD_PAYLOADS = {
     "null": "malformed",
     "[1,2]": "malformed",
     '{"data":[[[1,2': "malformed",
+    '{"data":[[1,2]]} x': "malformed",
+    '{"data":[[1,2]]}} ': "malformed",
+    '{"data":[[1,2]]}{"data":[[1,2]]}': "malformed",
+    '{"data":[[1,2]]},{"data":[[1,2]]}': "malformed",
+    "{'data':[[1,2]]}": "malformed",
+    ' \n{"data":[[1,2]], "x":"NaN"}\t': "wrong_shape",
+    '{"data":[[NaN,-Infinity]]}': "wrong_shape",
+    '{"data":[["NaN",1]]}': "not_numeric",
+    '{"data":"[[1,2]]"}': "not_numeric",
+    '{"data":""}': "not_numeric",
+    '{"data":"12"}': "not_numeric",
+    '{"x":{"data":"12"},"data":[[1,2]]}': "wrong_shape",
+    '{"x":{"data":"12"},"data":3}': "wrong_rank",
+    '{"data":[]}': "wrong_rank",
+    '{"data":[[[]]]}': "wrong_shape",
+    '{"data":[[[[[1,2],[3,4]]]]]}': "wrong_rank",
+    '{"data":[[[[[1,2],[3]]]]]}': "ragged",
+    '{"data":[[[[[1],2]]]]}': "ragged",
+    '{"data":[[[[[1]]]],[[[1]]]]}': "ragged",
 }
 
 
@@ -170,7 +187,7 @@ def test_batch_service_scores_each_item_channels_last(spark):
     assert [r.item for r in got[:3]] == [0, 1, 2]
     for r, item in zip(got[:3], batch):
         assert r.scores == _model_scores(np.asarray(item, dtype=np.float64).reshape(-1)).tolist()
-    assert got[3].item is None and got[3].error == "wrong_shape"
+    assert got[3].item is None and got[3].error == "wrong_rank"
     regrouped = {r.request_id: r for r in scoring.regroup_batch_predictions(scoring.classify_batches(df)).collect()}
     assert regrouped["r0"].class_ids == [r.class_id for r in got[:3]] and regrouped["r0"].n_items == 3
     assert regrouped["r1"].class_ids is None and regrouped["r1"].n_items == 0
@@ -223,3 +240,11 @@ def test_empty_tensor_has_no_values(spark):
     row = spark.sql("SELECT array(1, 1, 0) AS t_shape, CAST(array() AS array<double>) AS t_values, 3 AS t_rank")
     _, values = channels_first()
     assert row.select(values.alias("v")).first().v == []
+
+
+def test_scores_do_not_depend_on_the_batch():
+    rows = np.random.default_rng(3).uniform(0, 255, (301, 768))
+    predict = LinearStandIn(768, 2)()
+    whole = predict(rows)
+    assert all((predict(rows[k:k + 1]) == whole[k]).all() for k in range(len(rows)))
+    assert (predict(rows[:7]) == whole[:7]).all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pawtrail.operators import splits
+from pawtrail.plans import corpus_jobs
+from pawtrail.sources import catalog
 
 
 def _files(spark, sizes: dict[str, int]):
@@ -99,3 +102,19 @@ def test_threshold_split_is_stable(spark):
         h = int(hashlib.md5(f"7:{r.file_name}".encode()).hexdigest()[:8], 16) / 2**32
         assert r.h == pytest.approx(h)
         assert r.split == ("Test" if h < 0.2 else "Validation" if h < 0.4 else "Train")
+
+
+def test_approximate_counts_are_exact_for_small_classes(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    names: dict[str, set[str]] = {}
+    for r in corpus_jobs.kept_files(spark, tables).collect():
+        names.setdefault(r.label, set()).add(r.file_name)
+    found = {r.label: r.approx_files for r in corpus_jobs.approx_class_counts(spark, tables).collect()}
+    assert found == {label: len(own) for label, own in names.items()}
+
+
+def test_only_mounted_folders_have_a_local_path():
+    assert catalog.local_path("file:///a/b") == catalog.local_path("file:/a/b") == catalog.local_path("/a/b") == "/a/b"
+    for remote in ("hdfs://nn/a", "a/b"):
+        with pytest.raises(FileNotFoundError):
+            catalog.local_path(remote)

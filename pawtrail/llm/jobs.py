@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtrail.llm import (decontamination, importance, language_id, resharding, sentence_pieces, simhash,
-                          token_counts, toxicity, url_filter, vector_links)
+from pawtrail.llm import (centroids, decontamination, fingerprints, importance, language_id, merkle, resharding, sentence_pieces,
+                          simhash, token_counts, toxicity, url_filter, vector_links)
 from pawtrail.sources.catalog import read_table, table_path
 
 URL_BLOCKS = ("net/", "example.com/de/")
@@ -102,3 +102,24 @@ def quality_sample(spark: SparkSession, tables_dir: str, docs: DataFrame | None
     sample = toxicity.labelled_sample(docs, labels, "quality", FIT_ROWS).collect()
     model = importance.train_quality(importance.raw_counts(docs), [r.text for r in sample], [r.label for r in sample])
     return importance.resample(docs, model)
+
+
+def fingerprint_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its fingerprint and how near those of an edited and of an unrelated text come to it."""
+    return fingerprints.compare_edits(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf and proof in the tree over all sources, and whether the version that
+    lost its line breaks, which half of the documents by key have, still verifies."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    digest = merkle.row_digest(*fields, F.col("text"))
+    without_breaks = merkle.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    changed = F.when(F.expr("crc32(cast(doc_id as string)) % 2 = 0"), without_breaks).otherwise(digest)
+    return merkle.verify_versions(docs, "source", "doc_id", digest, changed)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, its cluster among 40, and how tight that cluster is."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), size=64, clusters=40, rounds=5, seed=2)

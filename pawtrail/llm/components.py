@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtrail.sources.catalog import fresh_location
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back: its lineage ends
-    there, and a lost executor costs no recomputation."""
-    spark = df.sparkSession
-    path = fresh_location(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from pawtrail.sources.catalog import written
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from pawtrail.functions import codec
+from pawtrail.functions.orientation import HEADER_BYTES, stored_orientation, upright
 from pawtrail.functions.pixels import area_resize, hwc_to_chw
 
 # Rows per yielded Arrow slice (a 200 x 200 image is 120 kB of pixels).
@@ -81,6 +82,27 @@ def decode_column(content: Column, size: tuple[int, int] | None = None, keep_pix
     return decode_images.asNondeterministic()(content)
 
 
+def upright_column(path: Column, height: Column, width: Column, channels: Column, data: Column) -> Column:
+    """Struct ``height, width, data`` with three channels, turned by the orientation in the header of the file at ``path``.
+
+    Grey is copied to all channels and alpha is dropped.
+    """
+
+    @pandas_udf("height int, width int, data binary")
+    def turn_upright(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            turned = []
+            for name, h, w, c, px in zip(*batch):
+                with open(name, "rb") as file:
+                    orientation = stored_orientation(file.read(HEADER_BYTES))
+                image = upright(np.frombuffer(px, np.uint8).reshape(h, w, c), orientation)
+                image = np.repeat(image, 3, axis=2) if c == 1 else image[:, :, :3]
+                turned.append((*image.shape[:2], image.tobytes()))
+            yield pd.DataFrame(turned, columns=["height", "width", "data"])
+
+    return turn_upright.asNondeterministic()(path, height, width, channels, data)
+
+
 def resize_column(height: Column, width: Column, data: Column, size: tuple[int, int]) -> Column:
     """Area-resize decoded B, G, R pixels to ``size``; null stays null."""
     out_h, out_w = size

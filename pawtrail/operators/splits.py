@@ -21,7 +21,7 @@ sizes are only near the fractions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawtrail.functions.hashing import hash_bucket, hash_fraction, seeded_md5
@@ -82,6 +82,39 @@ def assign_splits(files: DataFrame, test: float = DEFAULT_TEST, val: float = DEF
             .withColumn("split", split).drop("rank", "n"))
 
 
+def split_cutoffs(files: DataFrame, test: float = DEFAULT_TEST, val: float = DEFAULT_VAL,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per class large enough: ``label, test_until, validation_until``, the places where its splits end.
+
+    With them the split of a file follows from its name alone, so file bytes
+    needn't be joined to a table of all files.
+    """
+    ranked = class_rank(files.select("label", "file_name"), seed=seed)
+    t, v = _size(test), _size(val)
+    place = _split_place(seed)
+    return (ranked.where((F.col("n") - t - v >= 1) & F.col("rank").isin(t, t + v, F.col("n")))
+            .groupBy("label").agg(F.max(F.when(F.col("rank") <= t, place)).alias("test_until"),
+                                  F.max(F.when(F.col("rank") <= t + v, place)).alias("validation_until")))
+
+
+def _split_place(seed: int) -> Column:
+    """Orders names as the exact split ranks them: the digest has a fixed length."""
+    return F.concat(seeded_md5("file_name", seed), "file_name")
+
+
+def split_by_cutoffs(files: DataFrame, cutoffs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split`` to files of the classes in ``cutoffs`` and drop all others.
+
+    ``cutoffs`` must be a written table: it has a row for each class, and the
+    planner broadcasts it if its measured size allows.
+    """
+    place = _split_place(seed)
+    return (files.join(cutoffs, "label")
+            .withColumn("split", F.when(place <= F.col("test_until"), TEST)
+                        .when(place <= F.col("validation_until"), VALIDATION).otherwise(TRAIN))
+            .drop("test_until", "validation_until"))
+
+
 def train_val_test_split(files: DataFrame, test: float = DEFAULT_TEST, val: float = DEFAULT_VAL,
                          seed: int = DEFAULT_SEED, key: str = "file_name") -> DataFrame:
     return assign_splits(files, test, val, seed, key).select("label", key, "split")

@@ -52,6 +52,14 @@ def fresh_location(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back: its lineage ends
+    there, and the planner knows its size."""
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """File-system path of a ``file:`` URI or an absolute path, for Python writers.
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawtrail.functions.paths import PREPARED_FOLDER, direct_child_path
+from pawtrail.sources.catalog import written
 
 # Substring a name must contain to be treated as an image (case-sensitive).
 NAME_PATTERN = "jpg"
@@ -36,30 +37,34 @@ def is_direct_child(root: str) -> Column:
     return F.col("path") == direct_child_path(root)
 
 
-def _one_per_path(rows: DataFrame, with_content: bool) -> DataFrame:
-    """Drop copies of a listed path; copies are identical rows.
+def is_kept(root: str, pattern: str = NAME_PATTERN) -> Column:
+    """A direct child of a class folder whose name passes the filter."""
+    return (F.col("label") != PREPARED_FOLDER) & name_kept("file_name", pattern) & is_direct_child(root)
 
-    Metadata rows dedupe with a keys-only hash aggregate. Rows carrying file
-    bytes dedupe on ``path`` alone, so the bytes are shuffled once, hashed by
-    path, and the result stays partitioned and sorted by path for a later join
-    on it. Both collapse repeats map-side before the shuffle.
+
+def without_copies(files: DataFrame) -> DataFrame:
+    """Rows of a stored listing, each path once, without moving file bytes.
+
+    Copies are found by their paths alone. The paths listed more than once go to a
+    table of their own with the place of the row that stays, and the planner
+    broadcasts that table if its measured size allows. ``files`` must be read
+    from Parquet files, whose row numbers tell the copies apart.
     """
-    if with_content:
-        return rows.dropDuplicates(["path"])
-    return rows.distinct()
+    row = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = written(files.select("path", row.alias("_row")).groupBy("path")
+                       .agg(F.min("_row").alias("_stays"), F.count("*").alias("_n")).where("_n > 1").drop("_n"), "repeated-paths")
+    return (files.select("*", row.alias("_row")).join(repeated, "path", "left")
+            .where("_stays IS NULL OR _stays = _row").drop("_stays", "_row"))
 
 
-def distinct_paths(files: DataFrame, with_content: bool = False) -> DataFrame:
-    """One row per listed path."""
-    cols = _META + (["content"] if with_content else [])
-    return _one_per_path(files.select(*cols), with_content)
+def distinct_paths(files: DataFrame) -> DataFrame:
+    """One row per listed path, without its bytes."""
+    return files.select(*_META).distinct()
 
 
-def direct_children(files: DataFrame, root: str, with_content: bool = False) -> DataFrame:
+def direct_children(files: DataFrame, root: str) -> DataFrame:
     """Direct children of class folders, before the name filter."""
-    cols = _META + (["content"] if with_content else [])
-    listed = files.select(*cols).where((F.col("label") != PREPARED_FOLDER) & is_direct_child(root))
-    return _one_per_path(listed, with_content)
+    return files.select(*_META).where((F.col("label") != PREPARED_FOLDER) & is_direct_child(root)).distinct()
 
 
 def kept_rows(files: DataFrame, root: str, pattern: str = NAME_PATTERN) -> DataFrame:
@@ -68,22 +73,19 @@ def kept_rows(files: DataFrame, root: str, pattern: str = NAME_PATTERN) -> DataF
     For work that reduces the bytes to a small per-file value (a digest, a
     decode status) before deduplicating, so that bytes are never shuffled.
     """
-    return files.select("label", "file_name", "path", "length", "content").where(
-        (F.col("label") != PREPARED_FOLDER) & name_kept("file_name", pattern) & is_direct_child(root))
+    return files.select("label", "file_name", "path", "length", "content").where(is_kept(root, pattern))
 
 
 def scan_class_folders(files: DataFrame, root: str, pattern: str = NAME_PATTERN,
                        with_content: bool = False) -> DataFrame:
     """Kept files: direct children of a class folder whose name passes the filter.
 
-    Returns ``label, file_name, path, length`` (plus ``content`` on request).
-    The filter runs before deduplication so it reaches the scan.
+    Returns ``label, file_name, path, length`` (plus ``content`` on request, for
+    which ``files`` must be a stored listing, see ``without_copies``).
     """
-    cols = ["label", "file_name", "path", "length"] + (["content"] if with_content else [])
-    kept = (files.select(*cols)
-            .where((F.col("label") != PREPARED_FOLDER) & name_kept("file_name", pattern)
-                   & is_direct_child(root)))
-    return _one_per_path(kept, with_content)
+    if with_content:
+        return without_copies(kept_rows(files, root, pattern))
+    return files.select("label", "file_name", "path", "length").where(is_kept(root, pattern)).distinct()
 
 
 def filter_image_names(files: DataFrame, root: str, pattern: str = NAME_PATTERN) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pawtrail.plans import corpus_jobs, scoring_jobs, tracking_jobs
+from pawtrail.plans import corpus_jobs, preparation, scoring_jobs, tracking_jobs
+from pawtrail.sources.catalog import read_table
 
 
 def _plan(df) -> str:
@@ -29,3 +30,9 @@ def test_model_runs_once_per_row(spark, sf01):
 
 def test_top_k_uses_group_limit(spark, sf01):
     assert "WindowGroupLimit" in _plan(tracking_jobs.run_leaderboard(spark, sf01))
+
+
+def test_file_bytes_move_once_in_the_preparation(spark, sf01):
+    files = preparation.split_files_with_content(read_table(spark, sf01, "image_files"), corpus_jobs.CORPUS_ROOT)
+    assert "Exchange hashpartitioning" not in _plan(files) and "SortMergeJoin" not in _plan(files)
+    assert _plan(preparation.laid_out(files.selectExpr("*", "1 AS pieces"))).count("Exchange hashpartitioning") == 1

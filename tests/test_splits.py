@@ -45,6 +45,14 @@ def test_split_sizes(spark, n, disjoint, overlap):
     assert got == want
 
 
+@pytest.mark.parametrize("test,val", [(0.2, 0.2), (0.1, 0.5), (0.0, 0.3), (0.3, 0.0)])
+def test_cutoffs_give_the_exact_split(spark, test, val):
+    files = _files(spark, {"Cat": 1, "Dog": 2, "Pig": 3, "Cow": 57})
+    exact = splits.assign_splits(files, test, val)
+    by_name = splits.split_by_cutoffs(files, splits.split_cutoffs(files, test, val))
+    assert sorted(by_name.collect()) == sorted(exact.select("label", "file_name", "split").collect())
+
+
 def test_too_small_classes_are_reported(spark):
     files = _files(spark, {"Cat": 1, "Dog": 2, "Pig": 3})
     small = {r.label: r.n for r in splits.too_small_classes(files).collect()}

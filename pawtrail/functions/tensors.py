@@ -4,9 +4,9 @@ A body is valid JSON text holding one object (surrounding white space allowed,
 ``NaN`` and ``Infinity`` are numbers, extra keys ignored) whose ``data`` is a
 rectangular array of numbers. Parsing runs in the JVM:
 
-* the body is parsed as one field of a larger object whose last field shows that
-  the body ended where it should, so text that is not exactly one JSON object
-  (empty, ``null``, cut off, a bare array, anything after the object) stands out;
+* the whole body must be one element of an array, which checks every token, and one
+  field of a larger object whose last field shows that the body ended where it
+  should; no text that is not exactly one JSON object passes both;
 * ``data`` is read as its compact JSON text, so its leading brackets give the
   rank and any token other than a number, bracket or comma marks a leaf that is
   not a number;
@@ -33,6 +33,8 @@ _NUMERIC_TOKENS = r'"(NaN|Infinity|-Infinity)"|-?[0-9][0-9.eE+-]*|[\[\],]'
 MAX_RANK = 4
 # Quoted, these are texts; the JSON writer would render the bare numbers alike.
 _QUOTED_NUMBERS = r'"(NaN|[+-]?Infinity)"'
+# The JSON parser takes no bare NaN or Infinity; inside a text the change does no harm.
+_BARE_NUMBERS = r"(?<=[\[,:\s])(?:NaN|-?Infinity)(?=[\s,\]}])"
 _STRICT = {"allowSingleQuotes": "false"}
 
 
@@ -94,6 +96,12 @@ def _is_text(body: Column) -> Column:
     return body.rlike(r'"data"\s*:\s*"') & as_list.isNull() & as_number.isNull()
 
 
+def _is_one_value(payload: Column) -> Column:
+    """Whether the text in brackets is an array of one element; text that closes the array early may pass."""
+    elements = F.json_array_length(F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NUMBERS, "0"), F.lit("]")))
+    return F.coalesce(elements == 1, F.lit(False))
+
+
 def with_tensor(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``t_rank, t_shape, t_values, t_kind, t_empty`` parsed from ``payload``.
 
@@ -109,7 +117,7 @@ def with_tensor(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.lit('{"body":'), F.regexp_replace(F.col(payload), _QUOTED_NUMBERS, '"text"'), F.lit(',"body ended":true}')))
     df = df.withColumn("_obj", F.from_json("_body", "body STRUCT<data: STRING>, `body ended` BOOLEAN", _STRICT))
     df = df.withColumn("_text", F.col("_obj.body.data")).withColumn(
-        "_bad", F.col("_obj.body").isNull() | F.col("_obj.body ended").isNull())
+        "_bad", F.col("_obj.body").isNull() | F.col("_obj.body ended").isNull() | ~_is_one_value(F.col(payload)))
     text = F.col("_text")
     depth = F.length(F.regexp_extract(text, r"^\[*", 0))
     df = df.withColumn("_depth", depth).withColumn(

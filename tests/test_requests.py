@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pawtrail.functions.models import LinearStandIn
+from pawtrail.functions.tensors import with_tensor
 from pawtrail.operators import scoring
 
 
@@ -248,3 +249,15 @@ def test_scores_do_not_depend_on_the_batch():
     whole = predict(rows)
     assert all((predict(rows[k:k + 1]) == whole[k]).all() for k in range(len(rows)))
     assert (predict(rows[:7]) == whole[:7]).all()
+
+
+def test_damaged_bodies_are_malformed_exactly_when_not_json(spark):
+    """Every single character of a made-up body dropped, doubled or replaced."""
+    body = ' {"data": [[1, -2.5e3], [NaN, -Infinity]], "x": {"y": "a, NaN]", "z": [true, null]}}\n'
+    bodies = {body[:k] + new + body[k + 1:] for k in range(len(body)) for new in ("", body[k] * 2, "+", "]", "}", ",", "0", '"', " ")}
+    bodies |= {'{"data":[[1]]},"x":1', '{"data":[[1]]}, "body ended": true', '{"data":[[1]]}],[{', '{"data":[[+Infinity]]}', '{"data":[[1.]]}'}
+    table = spark.createDataFrame([(b, b) for b in bodies], "request_id string, payload string")
+    found = {r.payload: r.t_kind or "none" for r in with_tensor(table).collect()}
+    wrong = {b: k for b, k in found.items() if (k == "malformed") != (py_kind(b, False) == "malformed")}
+    assert not wrong
+    assert sum(k == "malformed" for k in found.values()) > 300 and "none" in found.values()

@@ -39,8 +39,9 @@ def decoded(requests: DataFrame, model_name: str | None = None) -> DataFrame:
 
     The first delivery is chosen among all deliveries of an id before the
     model filter: an id first sent to another model is not this model's.
+    A stream must have chosen it already.
     """
-    first = first_delivery(requests)
+    first = requests if requests.isStreaming else first_delivery(requests)
     if model_name is not None:
         first = first.where(F.col("model_name") == model_name)
     return T.with_tensor(first)

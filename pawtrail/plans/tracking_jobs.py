@@ -1,9 +1,9 @@
 """Entry points over a folder of input tables: logging, store merges and selection.
 
 Each function takes ``(spark, tables_dir)``. Read-only reports use the store
-tables in that folder directly. Jobs that write the store first copy it into
-a new folder under the session's checkpoint root, so the input folder is
-never modified, and then run against that copy.
+tables in that folder directly. Jobs that write add their rows in a new folder
+under the session's checkpoint root, which is read on top of those tables, so
+the input folder is never modified.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def working_store(spark: SparkSession, tables_dir: str) -> TrackingStore:
-    """A fresh copy of the tracking store tables, so a logging job never alters its input."""
-    return TrackingStore.copy_of(spark, tables_dir, fresh_location(spark, "tracking-store"))
+    """The store of the given tables, with a new folder for what jobs add to it."""
+    return TrackingStore(spark, fresh_location(spark, "tracking-store"), tables_dir)
 
 
 def validate_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,13 +34,13 @@ def validate_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The experiments after the job, with the created names appended to a store copy."""
+    """The experiments after the job, with the created names added to the store."""
     store = working_store(spark, tables_dir)
-    result = R.ensure_experiments(store.read("experiments"), _t(spark, tables_dir, "run_histories"))
-    out = fresh_location(spark, "experiments")
-    result.write.mode("errorifexists").parquet(out)
-    store.append("experiments", spark.read.parquet(out).where("created").drop("created"))
-    return spark.read.parquet(out)
+    before = store.read("experiments")
+    experiments = R.ensure_experiments(before, _t(spark, tables_dir, "run_histories"))
+    commit = store.commit(experiments=experiments.where("created").drop("created"))
+    return before.withColumn("created", F.lit(False)).unionByName(
+        store.read_commit("experiments", commit).withColumn("created", F.lit(True)))
 
 
 def project_params(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,37 +59,32 @@ def final_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log the pending results into a store copy; return the run rows this call appended."""
+    """Log the pending results; return the run rows this added."""
     return tracking.record_runs(_t(spark, tables_dir, "run_histories"), working_store(spark, tables_dir))
 
 
 def append_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log the pending results into a store copy; return its run table afterwards."""
+    """Log the pending results; return the run table afterwards."""
     store = working_store(spark, tables_dir)
     tracking.record_runs(_t(spark, tables_dir, "run_histories"), store)
     return store.read("tracked_runs")
 
 
 def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the missing metric rows to a store copy; return the rows appended."""
+    """Add the metric rows that the store lacks; return them."""
     store = working_store(spark, tables_dir)
     valid = R.valid_histories(_t(spark, tables_dir, "run_histories"))
-    out = fresh_location(spark, "merged-metrics")
-    tracking.missing_metrics(valid, store.read("tracked_metrics")).write.mode("errorifexists").parquet(out)
-    added = spark.read.parquet(out)
-    store.append("tracked_metrics", added.withColumn("logged_at", F.current_timestamp()))
-    return added
+    missing = tracking.missing_metrics(valid, store.read("tracked_metrics"))
+    commit = store.commit(tracked_metrics=tracking.with_log_time(missing))
+    return store.read_commit("tracked_metrics", commit).drop("logged_at")
 
 
 def merge_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the missing parameter rows to a store copy; return the rows appended."""
+    """Add the parameter rows that the store lacks; return them."""
     store = working_store(spark, tables_dir)
     valid = R.valid_histories(_t(spark, tables_dir, "run_histories"))
-    out = fresh_location(spark, "merged-params")
-    tracking.missing_params(valid, store.read("tracked_params")).write.mode("errorifexists").parquet(out)
-    added = spark.read.parquet(out)
-    store.append("tracked_params", added)
-    return added
+    commit = store.commit(tracked_params=tracking.missing_params(valid, store.read("tracked_params")))
+    return store.read_commit("tracked_params", commit)
 
 
 def active_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +132,7 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log a whole sweep into a store copy, then pick each experiment's best run from it."""
+    """Log a whole sweep, then pick each experiment's best run from the store."""
     store = working_store(spark, tables_dir)
     tracking.record_runs(_t(spark, tables_dir, "run_histories"), store)
     return tracking.select_best(store, "val_acc")

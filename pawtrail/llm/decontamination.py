@@ -1,7 +1,9 @@
 """Benchmark decontamination: rare n-gram seeds, then local alignment.
 
-Word n-grams of the test items that chance would hardly repeat are seeds. Their
-hashes fill a bitmap of fixed size, with which one pass over the corpus picks
+Word n-grams of the test items that chance would hardly repeat are seeds. Some
+skip a word, and count as equal to those that don't, so that a word changed, added
+or dropped now and then leaves seeds to find. Items of a few words have
+seeds of fewer words. Their hashes fill a bitmap of fixed size, with which one pass over the corpus picks
 out passages around possible hits. Seeds join those passages to test items, and
 Smith-Waterman alignment of the words scores each pair, so that edited and
 paraphrased copies count while a shared phrase does not.
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pawtrail.llm.components import written
 
-GRAM = 3
+# Places of the words that make up a seed, for items of at most so many words.
+SHAPES = {1: [(0,)], 6: [(0, 1), (0, 2)], math.inf: [(0, 1, 2), (0, 1, 3)]}
 BITMAP_BITS = 24
 # Natural logarithm of how unlikely a seed's words are together.
 LEAST_SURPRISE = 15.0
@@ -61,14 +64,16 @@ def word_hashes(text: str) -> np.ndarray:
     return hashes * np.uint64(BASE)
 
 
-def gram_hashes(words: np.ndarray, size: int = GRAM) -> np.ndarray:
-    """A hash of each run of ``size`` words; a shorter text is one run."""
-    size = min(size, len(words))
-    if not size:
-        return np.zeros(0, np.uint64)
-    grams = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        grams = (grams ^ words[k:len(words) - size + 1 + k]) * np.uint64(BASE | 1)
+def shapes_for(words: int) -> list[tuple[int, ...]]:
+    """Shapes of the seeds of an item, without those longer than the item."""
+    return [shape for shape in next(own for most, own in SHAPES.items() if words <= most) if shape[-1] < words]
+
+
+def gram_hashes(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """A hash of the words at the places of ``shape`` from each word on."""
+    grams = np.zeros(max(0, len(words) - shape[-1]), np.uint64)
+    for k in shape:
+        grams = (grams ^ words[k:k + len(grams)]) * np.uint64(BASE | 1)
         grams ^= grams >> np.uint64(29)
     return grams
 
@@ -108,12 +113,15 @@ def seed_table(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     def rare(words: pd.Series, counts: pd.Series) -> pd.Series:
         found = []
         for own, n in zip(words, counts):
-            grams = gram_hashes(np.asarray(own).view(np.uint64))
-            surprise = np.convolve(math.log(total) - np.log(np.asarray(n, float)), np.ones(min(GRAM, len(own))), "valid")
-            chosen = surprise >= LEAST_SURPRISE
-            if chosen.sum() < SEEDS_IF_COMMON:
-                chosen = np.argsort(-surprise, kind="stable")[:SEEDS_IF_COMMON]
-            found.append(np.unique(grams[chosen]).view(np.int64))
+            words, known, seeds = np.asarray(own).view(np.uint64), math.log(total) - np.log(np.asarray(n, float)), []
+            for shape in shapes_for(len(words)):
+                grams = gram_hashes(words, shape)
+                surprise = sum(known[k:k + len(grams)] for k in shape)
+                chosen = surprise >= LEAST_SURPRISE
+                if chosen.sum() < SEEDS_IF_COMMON:
+                    chosen = np.argsort(-surprise, kind="stable")[:SEEDS_IF_COMMON]
+                seeds.append(grams[chosen])
+            found.append(np.unique(np.concatenate(seeds)).view(np.int64))
         return pd.Series(found, dtype=object)
 
     return written(known.select("item", "words", rare("words", "n.n").alias("seeds")), "seeds")
@@ -125,12 +133,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
 
     ``score`` is the best alignment of the item's words in any passage of the
     document (a match adds 1, a mismatch or gap costs a half), divided by the
-    item's length; pairs from ``least`` on are returned once each. Null and
+    item's length; pairs from ``least`` on are returned once each. Of an item of two
+    words both must stand there, at most one apart. Null and
     empty texts match nothing, repeated rows match alike and give one pair, and
     other columns are ignored. Case and punctuation do not count.
     """
     seeds = seed_table(benchmark, item, text)
-    reach = seeds.agg(F.max(F.size("words"))).first()[0] or 1
+    lengths = [r.n for r in seeds.select(F.size("words").alias("n")).distinct().collect()]
+    reach, shapes = max(lengths, default=1), sorted({shape for n in lengths for shape in shapes_for(n)}) or [(0,)]
     # The bitmap has a fixed size whatever the number of seeds.
     marks = np.zeros(1 << BITMAP_BITS, bool)
     used = seeds.select(F.explode("seeds").alias("seed")).select(
@@ -144,18 +154,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
             found = []
             for doc, whole in zip(batch["key"], batch["text"]):
                 words = word_hashes(whole)
-                grams = gram_hashes(words)
-                at = np.flatnonzero(marked[bits(grams)])
+                hits = []
+                for shape in shapes:
+                    own = gram_hashes(words, shape)
+                    at = np.flatnonzero(marked[bits(own)])
+                    hits.append((at, own[at]))
+                at, grams = map(np.concatenate, zip(*hits))
                 if not len(at):
                     continue
+                order = np.argsort(at, kind="stable")
+                at, grams = at[order], grams[order]
                 # Hits that one item could span, with slack for insertions, share a passage.
-                for own in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                    for k in range(int(own[0]), int(own[-1]) + 1, LONGEST_PASSAGE):
-                        part = own[(own >= k) & (own < k + LONGEST_PASSAGE)]
+                for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * reach) + 1):
+                    for k in range(int(at[own[0]]), int(at[own[-1]]) + 1, LONGEST_PASSAGE):
+                        part = own[(at[own] >= k) & (at[own] < k + LONGEST_PASSAGE)]
                         if len(part):
-                            first = max(0, int(part[0]) - 2 * reach)
-                            found.append((doc, words[first:int(part[-1]) + 2 * reach + GRAM].view(np.int64),
-                                          np.unique(grams[part]).view(np.int64)))
+                            first, last = max(0, int(at[part[0]]) - 2 * reach), int(at[part[-1]]) + 2 * reach + 4
+                            found.append((doc, words[first:last].view(np.int64), np.unique(grams[part]).view(np.int64)))
             yield pd.DataFrame(found, columns=["key", "passage", "grams"])
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("text != ''")

@@ -22,7 +22,8 @@ HIDDEN = 6
 WINDOW = 64
 # So many windows at once keep the arrays of one step in the processor's cache.
 WINDOWS_AT_ONCE = 2048
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numbers such as a half or a raised two.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
 # Bytes of ASCII letters, and all bytes of longer characters.
 LETTER_BYTES = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 Weights = dict[str, np.ndarray]
@@ -36,6 +37,10 @@ class LanguageModel:
     weights: Weights
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """In place, by the faster tanh."""
     x *= np.float32(0.5)
@@ -180,7 +185,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
-            known = [k for k, t in enumerate(batch) if model and t and LETTER.search(t)]
+            known = [k for k, t in enumerate(batch) if model and t and has_letter(t)]
             # Sorting isn't needed: texts are cut into equal windows. A few at a time bounds the memory.
             for k in range(0, len(known), 512):
                 rows = known[k:k + 512]

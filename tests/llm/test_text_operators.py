@@ -148,7 +148,7 @@ def test_languages_are_told_apart(spark):
     syllables = {"aa": ["tha", "ing", "her"], "bb": ["sch", "ung", "ber"]}
     rows = [(" ".join("".join(draw.choices(syllables[n], k=3)) for _ in range(30)), n) for _ in range(100) for n in syllables]
     model = language_id.train_language_model([t for t, _ in rows[:100]], [n for _, n in rows[:100]], steps=60)
-    docs = spark.createDataFrame([*rows[100:], (None, "und"), ("", "und"), ("12 !", "und")], "text string, lang string")
+    docs = spark.createDataFrame([*rows[100:], (None, "und"), ("", "und"), ("12 !", "und"), ("½ 3²", "und")], "text string, lang string")
     found = language_id.identify_language(docs, model).collect()
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in found)
 
@@ -193,6 +193,42 @@ def test_leaks_are_found_when_edited(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def edited(draw: random.Random, words: list[str], share: float) -> list[str]:
+    """The words with about this share of them changed, dropped or preceded by another."""
+    found = []
+    for word in words:
+        kind = draw.choice("cdi") if draw.random() < share else ""
+        found += {"c": ["changed"], "d": [], "i": ["added", word], "": [word]}[kind]
+    return found
+
+
+def test_leaks_match_full_alignment(spark):
+    draw = random.Random(6)
+    fresh = lambda size: ["".join(draw.choices("abcdefghij", k=4)) for _ in range(size)]
+    items = [fresh(size) for size in [1, 2, 3, 4, 5, 6, 7, 9, 12, 20, 40] * 4]
+    texts = [fresh(60) + edited(draw, item, share) + fresh(60) for item in items for share in (0, 0.1, 0.2, 0.3)]
+    texts += [fresh(30) + [w if k % 3 < 2 else "changed" for k, w in enumerate(item)] + fresh(30) for item in items]
+    texts += [item[:size] for item in items for size in (1, 2, 5)] + [fresh(20_000) + items[-1]]
+    docs = spark.createDataFrame([(k, " ".join(t), "x") for k, t in enumerate(texts)], "doc_id long, text string, score string")
+    benchmark = spark.createDataFrame([(k, ", ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, benchmark).collect()}
+    hashed = [decontamination.word_hashes(" ".join(t)) for t in texts]
+    due = {}
+    for k, item in enumerate(items):
+        own = decontamination.word_hashes(" ".join(item))
+        for doc, words in enumerate(hashed):
+            if np.isin(own, words).any() and (score := decontamination.align(own, words)) >= 0.5:
+                due[doc, k] = score
+    assert all(due[pair] == pytest.approx(score) for pair, score in found.items())
+    intact = len(texts) - 1, len(items) - 1
+    every_third = {(k + 4 * len(items), k) for k in range(len(items))} & set(due)
+    # One word of an item of two is no leak.
+    missed = [(len(items[k]), round(score, 2)) for (doc, k), score in due.items() if (doc, k) not in found and (len(items[k]), score) != (2, 0.5)]
+    assert len(missed) <= 0.02 * len(due), missed
+    assert every_third <= set(found) and intact in found
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_word_hashes_depend_on_words_alone():
     a, b = decontamination.word_hashes("One, two  ONE é" + "x" * 600), decontamination.word_hashes("one two")
     assert a[0] == a[2] == b[0] and a[1] == b[1] and len(a) == 4 and not len(decontamination.word_hashes(" ."))

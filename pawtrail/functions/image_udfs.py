@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from pawtrail.functions import codec
-from pawtrail.functions.orientation import HEADER_BYTES, stored_orientation, upright
+from pawtrail.functions.orientation import HEADER_BYTES, has_whole_header, stored_orientation, upright
 from pawtrail.functions.pixels import area_resize, hwc_to_chw
 
 # Rows per yielded Arrow slice (a 200 x 200 image is 120 kB of pixels).
@@ -82,6 +82,24 @@ def decode_column(content: Column, size: tuple[int, int] | None = None, keep_pix
     return decode_images.asNondeterministic()(content)
 
 
+def readable_column(content: Column) -> Column:
+    """Whether file bytes hold a picture: a PNG or BMP that decodes, or a JPEG with its whole header."""
+
+    def readable(blob: bytes | None) -> bool:
+        if blob is not None and blob[:2] == b"\xff\xd8":
+            return has_whole_header(blob)
+        try:
+            return bool(codec.decode(blob or b""))
+        except codec.ImageError:
+            return False
+
+    @pandas_udf("boolean")
+    def are_readable(contents: pd.Series) -> pd.Series:
+        return contents.map(readable).astype(bool)
+
+    return are_readable(content)
+
+
 def upright_column(path: Column, height: Column, width: Column, channels: Column, data: Column) -> Column:
     """Struct ``height, width, data`` with three channels, turned by the orientation in the header of the file at ``path``.
 

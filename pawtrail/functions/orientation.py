@@ -1,8 +1,9 @@
-"""Turning photos upright by the orientation that cameras store in JPEG headers."""
+"""What the headers of JPEG files say: whether an image follows, and how the camera was held."""
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -11,16 +12,31 @@ HEADER_BYTES = 1 << 17
 _ORIENTATION_TAG = 0x0112
 
 
-def stored_orientation(header: bytes) -> int:
-    """The EXIF orientation (1 to 8) in the first bytes of a JPEG file; 1 if there is none."""
+def _segments(header: bytes) -> Iterator[tuple[int, bytes]]:
+    """Marker and content of each header segment that is whole, up to the one before the pixels."""
     place = 2
     while header[:2] == b"\xff\xd8" and header[place:place + 1] == b"\xff" and place + 4 <= len(header):
-        marker, size = header[place + 1], int.from_bytes(header[place + 2:place + 4], "big")
+        marker, end = header[place + 1], place + 2 + int.from_bytes(header[place + 2:place + 4], "big")
+        if end > len(header) or end < place + 4:
+            return
+        yield marker, header[place + 4:end]
         if marker == 0xDA:
-            break
-        if marker == 0xE1 and header[place + 4:place + 10] == b"Exif\0\0":
-            return _tag_value(header[place + 10:place + 2 + size])
-        place += 2 + size
+            return
+        place = end
+
+
+def has_whole_header(data: bytes) -> bool:
+    """Whether a JPEG file gives the size of its image (in a frame header) and gets as far as its pixels."""
+    markers = [marker for marker, _ in _segments(data)]
+    frame = any(0xC0 <= m <= 0xCF and m not in (0xC4, 0xC8, 0xCC) for m in markers)
+    return frame and markers[-1] == 0xDA
+
+
+def stored_orientation(header: bytes) -> int:
+    """The EXIF orientation (1 to 8) in the first bytes of a JPEG file; 1 if there is none."""
+    for marker, content in _segments(header):
+        if marker == 0xE1 and content[:6] == b"Exif\0\0":
+            return _tag_value(content[6:])
     return 1
 
 

@@ -128,8 +128,8 @@ def classify_batches(requests: DataFrame, model_name: str = BATCH_MODEL, loader:
                       "scores", "class_id", "class_name", "error")
 
 
-def valid_items(requests: DataFrame, batch_model: str = BATCH_MODEL) -> DataFrame:
-    """``request_id, model_name, item, tensor`` for every image that its service accepts.
+def valid_items(requests: DataFrame, batch_model: str = BATCH_MODEL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``request_id, model_name, item, tensor`` and the columns to ``keep`` for every image that its service accepts.
 
     Images sent to ``batch_model`` follow the batch rules and keep their channels
     last; all others follow the single-image rules and have their channels first.
@@ -142,7 +142,7 @@ def valid_items(requests: DataFrame, batch_model: str = BATCH_MODEL) -> DataFram
     places = F.sequence(F.lit(0), F.floor(F.size(values) / size).cast("int") - 1)
     items = (F.when(batched & T.batch_kind(c, h, w).isNull(), F.transform(places, lambda n: F.slice(values, n * size + 1, size)))
              .when(~batched & T.single_image_kind(c, h, w).isNull(), F.array(channels_first)))
-    return decoded(requests).select("request_id", "model_name", F.posexplode(items).alias("item", "tensor"))
+    return decoded(requests).select("request_id", "model_name", *keep, F.posexplode(items).alias("item", "tensor"))
 
 
 def error_kinds(requests: DataFrame, batch_model: str = BATCH_MODEL) -> DataFrame:

@@ -1,15 +1,13 @@
 """Entry points over a folder of input tables: request scoring and the registry.
 
 Each function takes ``(spark, tables_dir)`` and reads ``score_requests``,
-``model_versions`` or ``image_files`` there. The stand-in classifier scores
-16 x 16 x 3 inputs; ``classify_with_trained_model`` shows the same jobs with a
-model file loaded once per executor.
+``model_versions``, ``model_files`` or ``image_files`` there. The stand-in
+classifier scores 16 x 16 x 3 inputs; ``classify_with_trained_model`` runs the
+same jobs with a registered model, loaded once per executor.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from pawtrail.functions.models import Loader, OnnxModel, score_column
 from pawtrail.operators import registry, scoring
 from pawtrail.plans.corpus_jobs import CORPUS_ROOT
 from pawtrail.sources import corpus
-from pawtrail.sources.catalog import fresh_location, local_path, read_table
+from pawtrail.sources.catalog import fresh_location, read_table
 
 PINNED_NAME, PINNED_VERSION = "petnet-torch", 7
 
@@ -138,18 +136,18 @@ def resolve_request_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.resolve_request_models(requests, read_table(spark, tables_dir, "model_versions"))
 
 
-def classify_with_model_file(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Score both services' requests and the corpus images with an ONNX classifier file.
+def classify_with_model(spark: SparkSession, tables_dir: str, model: bytes | str) -> DataFrame:
+    """Score both services' requests and the corpus images with an ONNX classifier (bytes, or a file's path).
 
-    The file must take ``(batch, 3, 16, 16)`` float32 inputs, channels first.
+    It must take ``(batch, 3, 16, 16)`` float32 inputs, channels first.
     Single requests are laid out channels first by the request decoder; batch
     items arrive channels last and the loader transposes them in the task.
     Returns ``source, id, item, scores, class_id, class_name, error`` where
     ``source`` is ``request`` or ``image`` and an image's id is ``label/file_name``.
     """
     h, w, c = scoring.IMAGE_SHAPE
-    first = OnnxModel(model_path, (c, h, w))
-    last = OnnxModel(model_path, (c, h, w), channels_last=True)
+    first = OnnxModel(model, (c, h, w))
+    last = OnnxModel(model, (c, h, w), channels_last=True)
     requests = _requests(spark, tables_dir)
     cols = ("scores", "class_id", "class_name", "error")
     single = scoring.classify_single(requests, loader=first).select(
@@ -165,25 +163,17 @@ def classify_with_model_file(spark: SparkSession, tables_dir: str, model_path: s
 TRAINED_MODEL_NAME = "petnet-onnx"
 
 
-def classify_with_registered_model(spark: SparkSession, tables_dir: str, model_versions: DataFrame,
-                                   name: str = TRAINED_MODEL_NAME) -> DataFrame:
-    """Score with the newest version of ``name`` in the given registry table.
+def classify_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score with the team's trained model: the newest registered version of ``petnet-onnx``.
 
-    The registry row names the artifact; it must be reachable from every
-    executor. Without a readable artifact the job fails, as a scoring job
-    whose model cannot load must. Only the one registry row reaches the driver.
+    Only that model reaches the driver. Without one the job fails, as a scoring
+    job whose model cannot load must.
     """
-    latest = registry.latest_model_version(model_versions)
-    row = latest.where(F.col("name") == name).select("model_uri").first()
-    path = local_path(row.model_uri) if row is not None else None
-    if path is None or not os.path.exists(path):
-        raise FileNotFoundError(f"no readable {name} artifact: {row.model_uri if row else None}")
-    return classify_with_model_file(spark, tables_dir, path)
-
-
-def classify_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score with the team's trained model: the newest registered ``petnet-onnx`` version."""
-    return classify_with_registered_model(spark, tables_dir, read_table(spark, tables_dir, "model_versions"))
+    own = read_table(spark, tables_dir, "model_files").where(F.col("name") == TRAINED_MODEL_NAME)
+    newest = own.orderBy(F.desc("version")).select("content").first()
+    if newest is None:
+        raise LookupError(f"no registered version of {TRAINED_MODEL_NAME}")
+    return classify_with_model(spark, tables_dir, bytes(newest.content))
 
 
 # DuckDB SQL stating the same results over the input tables, used as test oracles.

@@ -11,10 +11,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import onnxruntime
 import pyarrow.parquet as pq
+import pytest
 
 from pawtrail.functions import codec
 from pawtrail.functions.pixels import area_resize
-from pawtrail.plans import model_comparison
+from pawtrail.plans import model_comparison, scoring_jobs
 from test_requests import py_first_delivery, py_kind
 
 CLASSES = ["Cat", "Dog"]
@@ -49,7 +50,25 @@ def test_replayed_requests_match_a_loop(spark, sf01):
     assert {tuple(r)[:5]: r.n_items for r in found} == want and len(found) == len(want) > 2
 
 
-def test_accuracy_matches_a_loop(spark, sf01):
+def test_trained_model_scores_match_a_loop(spark, sf01):
+    session = max((version, s) for (name, version), s in sessions(sf01).items() if name == "petnet-onnx")[1]
+    requests = py_first_delivery(pq.read_table(os.path.join(sf01, "score_requests.parquet")).to_pylist())
+    found = {(r.source, r.id, r.item): r for r in scoring_jobs.classify_with_trained_model(spark, sf01).collect()}
+    checked = 0
+    for request_id, row in requests.items():
+        batch = row["model_name"] == "petnet-keras"
+        if row["model_name"] in ("petnet-keras", "petnet-torch") and py_kind(row["payload"], batch) == "none":
+            data = np.array(json.loads(row["payload"])["data"], float)
+            for k, image in enumerate(data if batch else [data]):
+                assert found["request", request_id, k].class_name == predicted(session, "petnet-onnx", image)
+                checked += 1
+    images = [r for r in found.values() if r.source == "image"]
+    assert checked > 50 and len(images) > 500 and all((r.error is None) == (r.class_name is not None) for r in images)
+
+
+@pytest.mark.parametrize("at_once", [1, model_comparison.BYTES_AT_ONCE])
+def test_accuracy_matches_a_loop(spark, sf01, monkeypatch, at_once):
+    monkeypatch.setattr(model_comparison, "BYTES_AT_ONCE", at_once)
     files: dict[str, dict[str, bytes]] = {"Cat": {}, "Dog": {}}
     for r in pq.read_table(os.path.join(sf01, "image_files.parquet")).to_pylist():
         direct = r["path"] == f"dbfs:/mnt/prod/images/pets/{r['label']}/{r['file_name']}"

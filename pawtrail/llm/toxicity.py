@@ -170,11 +170,11 @@ def train_toxicity(texts: list[str], toxic: list[int], ordinary_words: int = 20_
     return ToxicityModel(*final, least, float(slope), float(offset))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher: likelier toxic) of each whole text.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
+    """``docs`` with a score (0 to 1, higher: likelier toxic) of each whole text, in the column ``name``.
 
     Null and empty texts have no hits and get the score of a text without any.
-    Repeated rows get equal scores; an existing ``score`` is replaced.
+    Repeated rows get equal scores; an existing column of that name is replaced.
     """
 
     @F.pandas_udf("double")
@@ -184,7 +184,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             saved = np.array([saved_by_hits(windows.savings(t), model.saving) if t and model.toxic else 0 for t in batch])
             yield pd.Series(1 / (1 + np.exp(-(model.slope * np.log1p(saved) + model.offset))), dtype="float64")
 
-    return docs.withColumn("score", score(F.col(text)))
+    return docs.withColumn(name, score(F.col(text)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",

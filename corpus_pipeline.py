@@ -3,7 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the tables, from which it reads labels and benchmarks. ``run``
 writes what a stage returns before the next one reads it, so a lost executor
-costs no earlier stage.
+costs no earlier stage. Every stage but the last returns the columns it was
+given, whatever they are, with null and empty texts as they were; repeated rows
+are judged alike.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pawtrail.sources.catalog import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = jobs.toxicity_model(spark, docs, tables_dir)
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC_FROM).drop("score")
+    return toxicity.score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < jobs.TOXIC_FROM).drop("_toxicity")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Benchmark decontamination: rare n-gram seeds, then local alignment.
 
 Word n-grams of the test items that chance would hardly repeat are seeds. Some
-skip a word, and count as equal to those that don't, so that a word changed, added
-or dropped now and then leaves seeds to find. Items of a few words have
-seeds of fewer words. Their hashes fill a bitmap of fixed size, with which one pass over the corpus picks
-out passages around possible hits. Seeds join those passages to test items, and
-Smith-Waterman alignment of the words scores each pair, so that edited and
-paraphrased copies count while a shared phrase does not.
+skip a word, so that regular edits leave seeds to find, and items of a few words
+have seeds of fewer words. Their hashes fill a bitmap of fixed size, with which
+one pass over the corpus picks out passages around possible hits. Seeds join those
+passages to test items, and Smith-Waterman alignment of the words scores each
+pair, so that edited and paraphrased copies count while a shared phrase does not.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pawtrail.llm.components import written
 
 # Places of the words that make up a seed, for items of at most so many words.
-SHAPES = {1: [(0,)], 6: [(0, 1), (0, 2)], math.inf: [(0, 1, 2), (0, 1, 3)]}
+SHAPES = {1: [(0,)], 6: [(0, 1), (0, 2)], math.inf: [(0, 1, 2), (0, 1, 3, 4)]}
 BITMAP_BITS = 24
 # Natural logarithm of how unlikely a seed's words are together.
 LEAST_SURPRISE = 15.0
@@ -169,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
                     for k in range(int(at[own[0]]), int(at[own[-1]]) + 1, LONGEST_PASSAGE):
                         part = own[(at[own] >= k) & (at[own] < k + LONGEST_PASSAGE)]
                         if len(part):
-                            first, last = max(0, int(at[part[0]]) - 2 * reach), int(at[part[-1]]) + 2 * reach + 4
+                            first, last = max(0, int(at[part[0]]) - 2 * reach), int(at[part[-1]]) + 2 * reach + 5
                             found.append((doc, words[first:last].view(np.int64), np.unique(grams[part]).view(np.int64)))
             yield pd.DataFrame(found, columns=["key", "passage", "grams"])
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -234,10 +236,41 @@ def test_word_hashes_depend_on_words_alone():
     assert a[0] == a[2] == b[0] and a[1] == b[1] and len(a) == 4 and not len(decontamination.word_hashes(" ."))
 
 
+def fewest_moved(sizes: list[int], capacities: list[int]) -> int:
+    """The least that must leave its place, over all ways to give old shards to new ones."""
+    ways = itertools.product(range(len(capacities)), repeat=len(sizes))
+    return min(sum(max(0, sum(s for s, h in zip(sizes, way) if h == k) - c) for k, c in enumerate(capacities)) for way in ways)
+
+
 def test_flow_moves_the_fewest_bytes():
-    heir, kept = resharding.plan_transfers([70, 20, 10], [25, 25, 25, 25])
-    assert len({h for h in heir if h is not None}) == 3 and kept == [25, 20, 10]
-    assert resharding.plan_transfers([5, 9], [14])[1] == [0, 9]
+    draw = random.Random(4)
+    for _ in range(200):
+        new = draw.randint(1, 4)
+        sizes = [draw.randint(0, 30) for _ in range(draw.randint(1, new))]
+        capacities = [sum(sizes) * (k + 1) // new - sum(sizes) * k // new for k in range(new)]
+        home, kept = resharding.plan_transfers(sizes, capacities)
+        assert sum(sizes) - sum(kept) == fewest_moved(sizes, capacities)
+    # Files that fit together stay together.
+    assert resharding.plan_transfers([6, 5, 4, 3], [9, 9])[1] == [6, 5, 4, 3]
+
+
+def test_flow_takes_the_cheapest_paths():
+    edges = [(0, 1, 4, 1), (0, 2, 2, 5), (1, 2, 2, 1), (1, 3, 1, 6), (2, 3, 5, 1)]
+    ways = [f for f in itertools.product(*(range(e[2] + 1) for e in edges)) if f[0] == f[2] + f[3] and f[1] + f[2] == f[4]]
+    most = max(f[0] + f[1] for f in ways)
+    cost = lambda flow: sum(n * e[3] for n, e in zip(flow, edges))
+    flow = resharding.cheapest_flow(edges, 0, 3)
+    assert flow[0] + flow[1] == most and cost(flow) == min(cost(f) for f in ways if f[0] + f[1] == most)
+
+
+def test_very_many_files_are_planned_quickly():
+    draw = random.Random(5)
+    blocks = [(f"file-{k}", 0, draw.randint(1, 10_000)) for k in range(100_000)]
+    start = time.monotonic()
+    place, moves = resharding.place_blocks(blocks, 500)
+    assert time.monotonic() - start < 60
+    filled = np.bincount(place, [b[2] for b in blocks])
+    assert filled.max() - filled.min() < 10_000 and sum(moves) < 1_000
 
 
 def test_resharding_keeps_every_row(spark, scratch):
@@ -247,3 +280,16 @@ def test_resharding_keeps_every_row(spark, scratch):
     for shard in range(4):
         slots = sorted(r.slot for r in placed if r.shard == shard)
         assert slots == list(range(len(slots)))
+
+
+def test_only_moved_rows_are_written(spark, scratch):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('x', 84) AS text")
+    docs.where("doc_id < 600").coalesce(1).write.parquet(f"{scratch}/docs")
+    docs.where("doc_id >= 600").coalesce(1).write.mode("append").parquet(f"{scratch}/docs")
+    placed = resharding.reshard(spark, f"{scratch}/docs", 2)
+    assert {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()} == {0: 500, 1: 500}
+    written = [f for f in placed.inputFiles() if "/shards-" in f]
+    assert spark.read.parquet(*written).count() == 100 and placed.select("doc_id").distinct().count() == 1000
+    assert not [f for f in resharding.reshard(spark, f"{scratch}/docs", 1).inputFiles() if "/shards-" in f]
+    docs.limit(0).write.parquet(f"{scratch}/none")
+    assert resharding.reshard(spark, f"{scratch}/none", 2).count() == 0

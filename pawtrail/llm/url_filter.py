@@ -9,6 +9,7 @@ term, or several distinct soft ones, blocks a url.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import ahocorasick
@@ -16,10 +17,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_TERMS = ("casino", "cialis", "escort", "hentai", "porn", "porno", "viagra", "warez", "xxx")
-SOFT_TERMS = ("adult", "bet", "betting", "bonus", "cheap", "clickbait", "crack", "dating", "discount", "farm",
-              "free", "jackpot", "keygen", "loan", "loans", "pharmacy", "pill", "pills", "poker", "replica",
-              "sexy", "slots", "spam", "torrent", "win", "winner")
+TERMS = Path(__file__).with_name("url_terms.txt")
+
+
+def read_terms(path: str | Path = TERMS) -> dict[str, bool]:
+    """Each term of a vocabulary file, and whether it is strict.
+
+    Terms are split by white space below the headings ``[strict]`` and ``[soft]``;
+    lines that start with ``#`` are notes. A term under both headings is strict.
+    """
+    terms: dict[str, bool] = {}
+    strict = False
+    for line in Path(path).read_text(encoding="utf-8").splitlines():
+        if line.strip() in ("[strict]", "[soft]"):
+            strict = line.strip() == "[strict]"
+        elif not line.startswith("#"):
+            for term in line.lower().split():
+                terms[term] = terms.get(term, False) or strict
+    return terms
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -42,23 +57,23 @@ def count_terms(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int]:
 
 
 def filter_urls(pages: DataFrame, blocked: Sequence[str] = (), allowed: Sequence[str] = (), url: str = "url",
-                strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
+                terms: dict[str, bool] | None = None, soft_limit: int = 2) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``strict_hits``, ``soft_hits`` and ``verdict``.
 
     A rule such as ``example.net/en/`` fits its host and all subdomains if the
     url's path starts with the rule's; the longest fitting rule decides and is
     named in ``rule``. Else ``rule`` is null and the vocabulary decides. A null
     or empty url has no hits and is allowed. Repeated rows are judged alike;
-    existing columns of these names are replaced.
+    existing columns of these names are replaced. ``terms`` tells for each term of
+    the vocabulary whether it is strict (by default, those of ``url_terms.txt``).
     """
+    known = read_terms() if terms is None else terms
 
     @F.pandas_udf("strict_hits int, soft_hits int")
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
-        for term in soft:
-            automaton.add_word(term, (term, False))
-        for term in strict:
-            automaton.add_word(term, (term, True))
+        for term, strict in known.items():
+            automaton.add_word(term, (term, strict))
         automaton.make_automaton()
         for batch in batches:
             yield pd.DataFrame([count_terms(automaton, u.lower()) for u in batch], columns=["strict_hits", "soft_hits"])

@@ -10,8 +10,10 @@ first filter that both pass, so links can be counted without listing pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -21,34 +23,43 @@ from pyspark.sql import functions as F
 from pawtrail.llm.components import components, split_lists, written
 
 BLOCKS = 3
-CODE_SIZE = 32
-# In standard deviations of a random vector's product with a direction.
-THRESHOLD = 3.5
+LEAST_CODE = 32
+# Filters that a random vector should pass, whatever their number.
+PASSED = 7.6
 LEAST_FILTERS = 12
+# Vectors in the list of a filter, on average.
+LIST_LENGTH = 64
 LIST_BLOCK = 1_000
 
 
+def code_size(rows: int) -> int:
+    """Vectors in each block's code, so that lists keep their length however many rows there are:
+    the number of filters is this to the power of the number of blocks."""
+    return max(LEAST_CODE, math.ceil((rows * LEAST_FILTERS / LIST_LENGTH) ** (1 / BLOCKS)))
+
+
 @lru_cache(maxsize=8)
-def codes(dimensions: int, seed: int = 7) -> tuple[np.ndarray, list[np.ndarray]]:
+def codes(dimensions: int, size: int, seed: int = 7) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation, and for each block of its dimensions a code of unit vectors."""
     random = np.random.default_rng([seed, dimensions])
     rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
     blocks = []
     for part in np.array_split(np.arange(dimensions), min(BLOCKS, dimensions)):
-        code = random.standard_normal((CODE_SIZE, len(part)))
+        code = random.standard_normal((size, len(part)))
         blocks.append(code / np.linalg.norm(code, axis=1, keepdims=True))
     return rotation, blocks
 
 
-def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
+def filters_of(vectors: np.ndarray, code: int = LEAST_CODE) -> list[np.ndarray]:
     """For each unit vector, sorted numbers of all filters whose direction it exceeds
     the threshold with, and of the next best ones if those are fewer than LEAST_FILTERS."""
     size, dimensions = vectors.shape
-    rotation, blocks = codes(dimensions)
+    rotation, blocks = codes(dimensions, code)
     rotated = vectors @ rotation
     parts = np.split(rotated, np.cumsum([b.shape[1] for b in blocks])[:-1], axis=1)
     scores = [part @ block.T for part, block in zip(parts, blocks)]
-    threshold = THRESHOLD * np.sqrt(len(blocks) / dimensions)
+    # A random vector's product with a direction is nearly normal.
+    threshold = -NormalDist().inv_cdf(PASSED / code ** BLOCKS) * np.sqrt(len(blocks) / dimensions)
     found = []
     for k in range(size):
         own = [s[k] for s in scores]
@@ -59,11 +70,11 @@ def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
             numbers, sums = np.zeros(1, np.int64), np.zeros(1)
             for depth, score in enumerate(own):
                 sums = (sums[:, None] + score).ravel()
-                numbers = (numbers[:, None] * CODE_SIZE + np.arange(CODE_SIZE)).ravel()
+                numbers = (numbers[:, None] * code + np.arange(code)).ravel()
                 ahead = rest[depth + 1] if depth + 1 < len(own) else 0.0
                 open_ = sums + ahead >= need
                 sums, numbers = sums[open_], numbers[open_]
-            if len(numbers) >= min(LEAST_FILTERS, CODE_SIZE ** len(own)):
+            if len(numbers) >= min(LEAST_FILTERS, code ** len(own)):
                 break
             need -= 0.15 * threshold
         passed = max(int((sums >= threshold).sum()), LEAST_FILTERS)
@@ -119,8 +130,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", e
     or non-finite components, link with nothing, nor do vectors of different
     lengths. Repeated rows are returned each and count as links of each other;
     other columns are left out. Every pair reported is checked exactly; a pair
-    is missed only if both vectors pass no common filter (about one in a
-    thousand at a cosine of 0.98).
+    is missed only if both vectors pass no common filter (at a cosine of 0.98,
+    one in 200 for a million rows and one in 100 for 300 million).
     """
     rows = vectors.select(F.col(key).alias("_key"), F.col(embedding).alias("embedding"), F.col(label).alias("label"))
     usable = (F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
@@ -130,14 +141,17 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", e
     nodes = rows.where(usable).groupBy("label", "embedding").agg(
         F.min("_key").cast("long").alias("node"), F.count("*").alias("copies"))
 
-    @F.pandas_udf("array<int>")
+    code = code_size(rows.count())
+    number = np.int32 if code ** BLOCKS <= 2 ** 31 else np.int64
+
+    @F.pandas_udf("array<int>" if number is np.int32 else "array<long>")
     def filters(batch: pd.Series) -> pd.Series:
         found = pd.Series([None] * len(batch), dtype=object)
         lengths = batch.map(len)
         for length in lengths.unique():
             own = np.flatnonzero(lengths == length)
-            for k, f in zip(own, filters_of(unit(np.stack(batch.iloc[own].to_list())))):
-                found.iat[k] = f.astype(np.int32)
+            for k, f in zip(own, filters_of(unit(np.stack(batch.iloc[own].to_list())), code)):
+                found.iat[k] = f.astype(number)
         return found
 
     nodes = written(nodes.withColumn("filters", filters("embedding")), "vectors")

@@ -82,6 +82,19 @@ def test_url_rules_and_terms(spark):
     assert {r.url: r.verdict for r in found} == urls
 
 
+def test_url_terms_from_a_file(spark, scratch):
+    path = os.path.join(scratch, "terms.txt")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("# made up\n[soft]\nÄpfel pears\nplums\n\n[strict]\nstones\n[soft]\nstones\n")
+    terms = url_filter.read_terms(path)
+    assert terms == {"äpfel": False, "pears": False, "plums": False, "stones": True}
+    urls = {"http://a/pears": 0, "http://a/pears-pears": 0, "http://a/pears/plums": 1, "http://a/STONES": 1, "http://a/Äpfel_pears": 1,
+            "http://a/stonesx": 0, "x" * 100_000 + "/stones": 1, "http://casino/": 0}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: int(r.verdict == "block") for r in url_filter.filter_urls(pages, terms=terms).collect()} == urls
+    assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
 def plain_fingerprint(text: str, size: int) -> int:
     words = text.encode().lower().split()
     shingles = [b" ".join(words[k:k + size]) for k in range(max(1, len(words) - size + 1))] if words else []

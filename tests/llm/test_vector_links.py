@@ -31,3 +31,15 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert [found[k].component_id for k in range(size)] == group.tolist()
     assert all(found[k].n_links == 0 and found[k].kept for k in range(size, len(rows)))
     assert vector_links.link_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1_000, 10_000_000])
+def test_near_vectors_share_filters_in_tables_of_any_size(rows):
+    code = vector_links.code_size(rows)
+    assert rows * vector_links.LEAST_FILTERS / code ** vector_links.BLOCKS <= vector_links.LIST_LENGTH
+    draw = np.random.default_rng(2)
+    vectors = vector_links.unit(draw.normal(size=(400, 64)))
+    aside = draw.normal(size=vectors.shape)
+    aside = vector_links.unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    pairs = zip(vector_links.filters_of(vectors, code), vector_links.filters_of(0.98 * vectors + 0.02 ** 0.5 * 1.98 ** 0.5 * aside, code))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in pairs]) > 0.97

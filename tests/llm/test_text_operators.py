@@ -193,6 +193,26 @@ def test_sampling_takes_exactly_the_largest_keys(spark):
     assert importance.resample(docs, model, count=0).count() == 0
 
 
+def test_weights_are_likelihood_ratios():
+    def plain(text: str) -> tuple[list[int], list[bool]]:
+        data, words = text.encode(), text.split()
+        grams = [int.from_bytes(data[k:k + importance.GRAM], "big") % 2 ** 32 for k in range(len(data) - importance.GRAM + 1)]
+        shift = 32 - importance.BUCKETS.bit_length() + 1
+        return [(g * 2654435761 % 2 ** 32) >> shift for g in grams], [a == b for a, b in zip(words, words[1:])]
+
+    def share(texts: list[str], part: int, feature: int, kinds: int) -> float:
+        met = [f for t in texts for f in plain(t)[part]]
+        return (met.count(feature) + importance.SMOOTHING) / (len(met) + importance.SMOOTHING * kinds)
+
+    good, bad = ["a quiet morning by the sea", "the sea is calm"], ["buy buy buy now", "now now the sea"]
+    model = importance.train_quality(importance.count_features(good + bad), good + bad, [1, 1, 0, 0])
+    for text in ["the calm sea", "buy now now", "é", ""]:
+        ratio = sum(np.log(share(good, part, f, kinds) / share(good + bad, part, f, kinds))
+                    for part, kinds in ((0, importance.BUCKETS), (1, 2)) for f in plain(text)[part])
+        assert importance.log_weight(model.ratios, text) == pytest.approx(ratio)
+    assert importance.log_weight(model.ratios, None) == 0
+
+
 def test_leaks_are_found_when_edited(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(600)]

@@ -5,7 +5,8 @@ texts lack, the other of ordinary wording. Each word of a text is a window: it
 is compressed with either dictionary, and the bytes that the toxic one saves
 say how well toxic wording explains it. Windows that save at least a calibrated
 number of bytes are hits; a logistic curve fitted on labelled texts turns the
-bytes saved by all hits into a score between 0 and 1.
+bytes saved by all hits into a score between 0 and 1. Long texts hold more words
+that resemble toxic ones by chance, so their hits count less.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class ToxicityModel:
     ordinary: bytes
     saving: int
     slope: float
+    length_slope: float
     offset: float
 
 
@@ -118,20 +120,21 @@ class WindowSavings:
         return found
 
 
-def saved_by_hits(savings: list[int], least: int) -> int:
-    return sum(filter(least.__le__, savings))
+def evidence(savings: list[int], least: int) -> tuple[float, float, float]:
+    """What the curve weighs: bytes saved by all hits, the text's length if it has any, and 1."""
+    saved = sum(filter(least.__le__, savings))
+    return math.log1p(saved), math.log1p(len(savings)) if saved else 0.0, 1.0
 
 
-def fit_curve(saved: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
-    """Slope, offset and loss of a logistic curve over ``log1p(saved)``, by Newton's method."""
-    x = np.c_[np.log1p(saved), np.ones(len(saved))]
-    weights = np.zeros(2)
+def fit_curve(found: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, list[float]]:
+    """Loss and weights of a logistic curve over rows of ``evidence``, by Newton's method."""
+    weights = np.zeros(found.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + np.diag([0.05, 0.05])
-        weights += np.linalg.solve(curvature, x.T @ (toxic - p) - 0.05 * weights)
-    p = np.clip(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))), 1e-9, 1 - 1e-9)
-    return weights[0], weights[1], float(-np.mean(toxic * np.log(p) + (1 - toxic) * np.log(1 - p)))
+        p = 1 / (1 + np.exp(-np.clip(found @ weights, -30, 30)))
+        curvature = (found * (p * (1 - p))[:, None]).T @ found + 0.05 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, found.T @ (toxic - p) - 0.05 * weights)
+    p = np.clip(1 / (1 + np.exp(-np.clip(found @ weights, -30, 30))), 1e-9, 1 - 1e-9)
+    return float(-np.mean(toxic * np.log(p) + (1 - toxic) * np.log(1 - p))), weights.tolist()
 
 
 def train_toxicity(texts: list[str], toxic: list[int], ordinary_words: int = 20_000,
@@ -155,7 +158,7 @@ def train_toxicity(texts: list[str], toxic: list[int], ordinary_words: int = 20_
     final = dictionaries(rows)
     if final is None or None in (d for d, _ in crossed):
         share = float(np.clip(np.mean(toxic) if rows else 0, 1e-6, 1 - 1e-6))
-        return ToxicityModel(b"", b"", 1, 0.0, math.log(share / (1 - share)))
+        return ToxicityModel(b"", b"", 1, 0.0, 0.0, math.log(share / (1 - share)))
     savings, label = [], []
     for made, held in crossed:
         windows = WindowSavings(*made)
@@ -163,11 +166,10 @@ def train_toxicity(texts: list[str], toxic: list[int], ordinary_words: int = 20_
         label += [y for _, y in held]
     curves = []
     for least in SAVINGS:
-        saved = np.array([saved_by_hits(s, least) for s in savings])
-        slope, offset, loss = fit_curve(saved, np.array(label, float))
-        curves.append((loss, least, slope, offset))
-    _, least, slope, offset = min(curves)
-    return ToxicityModel(*final, least, float(slope), float(offset))
+        loss, weights = fit_curve(np.array([evidence(s, least) for s in savings]), np.array(label, float))
+        curves.append((loss, least, weights))
+    _, least, weights = min(curves)
+    return ToxicityModel(*final, least, *weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -177,12 +179,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
     Repeated rows get equal scores; an existing column of that name is replaced.
     """
 
+    weights = np.array([model.slope, model.length_slope, model.offset])
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         windows = held(WindowSavings, model.toxic, model.ordinary)
         for batch in batches:
-            saved = np.array([saved_by_hits(windows.savings(t), model.saving) if t and model.toxic else 0 for t in batch])
-            yield pd.Series(1 / (1 + np.exp(-(model.slope * np.log1p(saved) + model.offset))), dtype="float64")
+            found = np.array([evidence(windows.savings(t) if t and model.toxic else [], model.saving) for t in batch])
+            yield pd.Series(1 / (1 + np.exp(-found.reshape(-1, 3) @ weights)), dtype="float64")
 
     return docs.withColumn(name, score(F.col(text)))
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pawtrail.sources.catalog import written
 
+# Some 10 MB of list sizes.
+BROADCAST_KEYS = 100_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node, component``: each node of ``edges`` (longs ``a, b``) with the smallest
@@ -24,7 +27,9 @@ def components(edges: DataFrame) -> DataFrame:
         # Large star: larger neighbours of a node go to the smallest of its neighbours and itself.
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # All nodes are in ``lowest``. A left join never broadcasts its left side: edges compress so well
+        # that their files look small enough for it while the driver can't hold the rows.
+        large = both.where("b > a").join(lowest, "a", "left").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # Small star: smaller neighbours and the node itself go to the smallest.
         large = large.distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
@@ -46,9 +51,11 @@ def split_lists(postings: DataFrame, key: list[str], member: str, block: int) ->
     than about twice ``block`` rows. ``_side`` tells the two blocks apart, and
     ``_home`` marks rows in the one list where pairs inside their block count.
     """
-    sizes = postings.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
+    sizes = written(postings.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1"), "list-sizes")
+    # An exploded index is far larger than the planner takes it for, so the side to broadcast isn't left to it.
+    join = "broadcast" if sizes.count() <= BROADCAST_KEYS else "merge"
     blocks = F.ceil(F.col("_n") / block).cast("int")
-    dealt = postings.join(sizes, key).withColumn("_blocks", blocks).withColumn(
+    dealt = postings.join(sizes.hint(join), key).withColumn("_blocks", blocks).withColumn(
         "_block", F.pmod(F.xxhash64(member, F.lit("block")), F.col("_blocks")).cast("int"))
     # With several blocks a list of one block alone is not needed: its pairs meet in any other.
     partners = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1),

@@ -131,9 +131,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: s
     hashed = written(add_fingerprints(docs.select(key, F.col(text).alias("text")), shingle).drop("text"), "simhash")
     nodes = written(hashed.groupBy("simhash").agg(F.min(key).cast("long").alias("node")), "fingerprints")
     groups = components(link_fingerprints(nodes, max_bits))
-    roots = (nodes.join(groups, "node", "left")
+    # Both tables have a row for each text, so neither may pass through the driver to be broadcast.
+    roots = (nodes.join(groups.hint("merge"), "node", "left")
              .select("simhash", F.coalesce("component", "node").alias("component_id")))
-    return (hashed.join(roots, "simhash")
+    return (hashed.join(roots.hint("merge"), "simhash")
             .select(key, F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

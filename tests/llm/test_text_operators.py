@@ -15,7 +15,7 @@ import xxhash
 
 from pawtrail.llm import (decontamination, importance, language_id, resharding, sentence_pieces, simhash, token_counts,
                           toxicity, url_filter)
-from pawtrail.llm.components import components
+from pawtrail.llm.components import components, split_lists
 
 # Made-up fragments with the characters that tokenizers treat apart.
 PARTS = ["a", "aa", "the", "ing", " ", "  ", "\n", "\t", " ", "　", "é", "中文", "🙂", "'s", "12", "!", "▁", "\0",
@@ -140,6 +140,15 @@ def test_copies_leave_one_document(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_table_with_a_row_for_each_text_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("pawtrail.llm.components.BROADCAST_KEYS", 10)
+    groups = simhash.near_duplicates(odd_docs(spark))
+    postings = spark.range(1000).selectExpr("id AS node", "explode(array(id % 7, id % 11)) AS key")
+    for table in (groups, split_lists(postings, ["key"], "node", 100)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_toxic_wording_is_found_on_new_texts(spark):
     draw = random.Random(1)
     word = lambda: "".join(draw.choices(["an", "er", "th", "in", "on", "st", "re"], k=3))

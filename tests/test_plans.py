@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from pawtrail.operators import splits
 from pawtrail.plans import corpus_jobs, preparation, scoring_jobs, tracking_jobs
 from pawtrail.sources.catalog import read_table
 
@@ -36,3 +39,12 @@ def test_file_bytes_move_once_in_the_preparation(spark, sf01):
     files = preparation.split_files_with_content(read_table(spark, sf01, "image_files"), corpus_jobs.CORPUS_ROOT)
     assert "Exchange hashpartitioning" not in _plan(files) and "SortMergeJoin" not in _plan(files)
     assert _plan(preparation.laid_out(files.selectExpr("*", "1 AS pieces"))).count("Exchange hashpartitioning") == 1
+
+
+def test_no_task_writes_many_pieces_of_images(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "FILE_BYTES", 50 * 120_000)
+    files = spark.range(2000).selectExpr("'Cat' AS label", "concat(id, '.jpg') AS file_name", "10L AS length")
+    classes = preparation.class_table(files, size=(200, 200))
+    found = preparation.laid_out(splits.split_by_cutoffs(files, classes), preparation.writing_tasks(classes))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) <= 4 * 50

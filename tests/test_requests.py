@@ -10,8 +10,9 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from pawtrail.functions.models import LinearStandIn
+from pawtrail.functions.models import LinearStandIn, score_column
 from pawtrail.functions.tensors import with_tensor
 from pawtrail.operators import scoring
 
@@ -261,3 +262,9 @@ def test_damaged_bodies_are_malformed_exactly_when_not_json(spark):
     wrong = {b: k for b, k in found.items() if (k == "malformed") != (py_kind(b, False) == "malformed")}
     assert not wrong
     assert sum(k == "malformed" for k in found.values()) > 300 and "none" in found.values()
+
+
+def test_a_model_gets_a_few_hundred_rows_at_a_time(spark):
+    rows = spark.range(2000).coalesce(1).selectExpr("array(double(id)) AS tensor")
+    batch_sizes = score_column(F.col("tensor"), lambda: lambda x: np.full((len(x), 1), len(x)))
+    assert rows.select(batch_sizes.alias("s")).selectExpr("max(s.scores[0])", "count(s.scores)").first() == (256, 2000)

@@ -44,10 +44,9 @@ def written_files(rows: DataFrame, root: str) -> DataFrame:
 
     def write_batches(batches):
         for batch in batches:
-            paths = batch.column("relative_path").to_pylist()
-            blobs = batch.column("content").to_pylist()
-            for rel, blob in zip(paths, blobs):
-                _write_file(root, rel, blob)
+            # One file at a time leaves Arrow's memory.
+            for rel, blob in zip(batch.column("relative_path"), batch.column("content")):
+                _write_file(root, rel.as_py(), blob.as_py())
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names], names=names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pawtrail.functions import codec
+from pawtrail.functions import codec, image_udfs
 from pawtrail.functions.pixels import area_resize
 from pawtrail.plans import image_jobs as J
 from pawtrail.plans.corpus_jobs import CORPUS_ROOT
@@ -135,3 +136,17 @@ def test_written_files_write_whole_files_and_yield_the_manifest(spark, tmp_path)
             assert f.read() == bytes(r.content)
     leftovers = [n for _, _, names in os.walk(root) for n in names if n.endswith(".part")]
     assert not leftovers
+
+
+def test_large_pictures_leave_the_worker_a_few_at_a_time():
+    pictures = [b"x" * (3 << 20), None, b"x" * (6 << 20), b"", b"x" * (20 << 20)]
+    assert [len(part) for part in image_udfs.small_slices(pictures, lambda px: len(px or b""))] == [3, 2]
+    assert [len(part) for part in image_udfs.small_slices(range(600), lambda _: 0)] == [256, 256, 88]
+
+
+def test_a_batch_of_pictures_is_encoded_in_slices():
+    pixels = [bytes([k % 256] * 12) for k in range(599)] + [None]
+    batch = pa.array([2] * 600, pa.int32()), pa.array([2] * 600, pa.int32()), pa.array(pixels, pa.binary())
+    parts = [part.to_pylist() for part in image_udfs.encoded_slices(*batch)]
+    assert [len(part) for part in parts] == [256, 256, 88]
+    assert [png and codec.decode(png)[3] for part in parts for png in part] == pixels
